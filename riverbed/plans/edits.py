@@ -163,3 +163,14 @@ select window_start, window_start + interval 1 minute as window_end, channel, co
 from w where window_start + interval 1 minute <= (select max(ts) from t) - interval 10 minute
 group by window_start, channel
 """
+
+
+def lang_stream_job(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
+                    schema=None) -> None:
+    """Run the non-English non-bot derived stream from Parquet files in ``source_dir`` into
+    ``sink_dir`` until the available input is consumed. Restarting on the same checkpoint
+    continues after the files already processed; the file sink commits each batch once."""
+    if schema is None:
+        schema = spark.read.parquet(source_dir).schema
+    stream = spark.readStream.schema(schema).parquet(source_dir)
+    append_to_parquet(non_english_non_bot(stream), sink_dir, checkpoint)

@@ -3,8 +3,9 @@
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from pyspark.sql import types as T
 from riverbed.functions.text import letter_tokens
 from riverbed.operators.sentiment import (binary_label, class_probability, featurizer_stages, classifier_stages,
                                           fitted_labels, forest_pipeline, labels_by_frequency, logistic_pipeline, positive_flag,
-                                          tfidf_forest_pipeline)
+                                          PlusOneIdf, tfidf_forest_pipeline)
 from riverbed.sources.files import read_table
+from riverbed.streaming.runner import append_to_parquet, foreach_batch
 from riverbed.workspace import fresh_dir
 
 FOREST_SEED = 7
@@ -132,3 +134,153 @@ def sentiment_grid_search(spark: SparkSession, folder: str, folds: int = 3, para
     rows = [(float(m), t, d, scores[i], i == best) for i, (t, d, m) in enumerate(settings)]
     schema = "max_df double, num_trees int, max_depth int, mean_accuracy double, is_best boolean"
     return spark.createDataFrame(rows, schema)
+
+
+def score_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Equal-width histogram over [0, 1] of the logistic model's positive probability for
+    every corpus row; 1.0 falls in the last bin and empty bins count 0."""
+    scores = sentiment_train_logistic(spark, folder).select("p_positive")
+    b = F.least(F.floor(F.col("p_positive") * bins) + 1, F.lit(bins)).cast("int")
+    counts = scores.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return all_bins.join(counts, "bin", "left").select(
+        "bin", ((F.col("bin") - 1) / F.lit(float(bins))).alias("lower"), (F.col("bin") / F.lit(float(bins))).alias("upper"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+STREAM_TWEET_SCHEMA = T.StructType([T.StructField("tweet", T.StringType()),
+                                    T.StructField("raw_timestamp", T.StringType())])
+
+
+def probability_columns(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """p_negative and p_positive (labels 0 and 1 of the numeric-label model) and the flag."""
+    probs = vector_to_array("probability")
+    return (model.transform(df).withColumn("p_negative", F.element_at(probs, 1))
+            .withColumn("p_positive", F.element_at(probs, 2))
+            .withColumn("is_positive", positive_flag(F.col("p_positive"))))
+
+
+def score_tweet_stream(spark: SparkSession, source_dir: str, model_path: str, out: str,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Score JSON-lines files of tweets as a stream (one file per trigger) with a saved
+    model; each micro-batch is written under its batch id, so a retried batch is written
+    once. The model is loaded once for the query."""
+    model = PipelineModel.load(model_path)
+    stream = (spark.readStream.schema(STREAM_TWEET_SCHEMA).option("maxFilesPerTrigger", 1).json(source_dir))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = probability_columns(model, batch).select("tweet", "p_negative", "p_positive", "is_positive")
+        scored.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    foreach_batch(stream, write, checkpoint=checkpoint or fresh_dir(spark, "ckpt"))
+    return spark.read.parquet(out).select("tweet", "p_negative", "p_positive", "is_positive")
+
+
+#: Fixed UTC offsets of the zone names that appear in the corpus timestamps.
+ZONE_OFFSETS = {"PDT": "-07:00", "PST": "-08:00", "UTC": "+00:00", "GMT": "+00:00"}
+
+
+def parse_tweet_time(raw):
+    """Event time of 'EEE MMM dd HH:mm:ss zzz yyyy' text; unknown zones or bad text give null."""
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    parts = F.split(raw, " ")
+    zones = F.create_map(*[F.lit(x) for kv in ZONE_OFFSETS.items() for x in kv])
+    text = F.concat_ws(" ", F.get(parts, 1), F.get(parts, 2), F.get(parts, 3), F.get(parts, 5),
+                       zones[F.get(parts, 4)])
+    return F.try_to_timestamp(text, F.lit("MMM dd HH:mm:ss yyyy XXX"))
+
+
+def window_counts_stream(spark: SparkSession, source_dir: str, model_path: str, out: str,
+                         size: str = "10 seconds", delay: str = "1 second") -> DataFrame:
+    """Scored texts per tumbling event-time window and flag, emitted once each window
+    closes under the watermark (append mode, exactly-once file sink)."""
+    model = PipelineModel.load(model_path)
+    stream = spark.readStream.schema(STREAM_TWEET_SCHEMA).option("maxFilesPerTrigger", 1).json(source_dir)
+    timed = probability_columns(model, stream.withColumn("event_time", parse_tweet_time("raw_timestamp"))) \
+        .filter(F.col("event_time").isNotNull())
+    counts = (timed.withWatermark("event_time", delay)
+              .groupBy(F.window("event_time", size), "is_positive").agg(F.count(F.lit(1)).alias("texts"))
+              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "is_positive", "texts"))
+    append_to_parquet(counts, out, fresh_dir(spark, "ckpt"))
+    return spark.read.parquet(out)
+
+
+def tweet_feed_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 5,
+                      batches: int = 3, out: str | None = None) -> DataFrame:
+    """Feed a file stream: each batch is a Bernoulli sample of the corpus (seed + batch)
+    appended as JSON-lines files with the single field ``tweet``; earlier batches are
+    never touched. Returns every written line with its batch number."""
+    out = out or fresh_dir(spark, "tweet-feed")
+    tweets = read_table(spark, folder, "tweet_corpus").select("tweet")
+    for b in range(batches):
+        tweets.sample(withReplacement=False, fraction=fraction, seed=seed + b).write.mode("append").json(
+            f"{out}/batch={b}")
+    return spark.read.schema("tweet string, batch int").json(out).select(F.col("batch").cast("int"), "tweet")
+
+
+class LinearTextModel:
+    """A single-machine TF-IDF + logistic model: vocabulary, IDF (+1) weights and
+    coefficients as NumPy arrays, applied to blocks of token lists.
+
+    Every row is scored on its own, so the result does not depend on the block size.
+    """
+
+    def __init__(self, vocabulary: list[str], idf: np.ndarray, coef: np.ndarray, intercept: float):
+        self.index = {t: i for i, t in enumerate(vocabulary)}
+        self.idf, self.coef, self.intercept = idf, coef, intercept
+
+    def predict(self, token_lists) -> np.ndarray:
+        out = np.empty(len(token_lists))
+        for r, tokens in enumerate(token_lists):
+            ids = [self.index[t] for t in (tokens if tokens is not None else ()) if t in self.index]
+            if not ids:
+                out[r] = 1.0 / (1.0 + np.exp(-self.intercept))
+                continue
+            uniq, tf = np.unique(np.array(ids), return_counts=True)
+            w = tf * self.idf[uniq]
+            w = w / np.sqrt(np.sum(w * w))
+            out[r] = 1.0 / (1.0 + np.exp(-(float(np.dot(w, self.coef[uniq])) + self.intercept)))
+        return out
+
+
+def fit_linear_text_model(train: DataFrame, tokens_col: str = "tokens") -> LinearTextModel:
+    """Fit TF-IDF (+1) and a logistic regression with Spark, then export the parameters.
+
+    The exported arrays are bounded by the vocabulary size (CountVectorizer's cap).
+    """
+    pipe = Pipeline(stages=[CountVectorizer(inputCol=tokens_col, outputCol="tf"),
+                            PlusOneIdf(inputCol="tf", outputCol="tfidf"),
+                            Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
+                            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
+    fitted = pipe.fit(train)
+    cv, scale, _, lr = fitted.stages
+    return LinearTextModel(list(cv.vocabulary), scale.getScalingVec().toArray(), lr.coefficients.toArray(),
+                           float(lr.intercept))
+
+
+def score_in_blocks(df: DataFrame, model: LinearTextModel, tokens_col: str = "tokens", key_col: str = "id",
+                    batch_size: int = 10_000) -> DataFrame:
+    """p_positive for every row, scored by ``model`` in blocks of at most ``batch_size`` rows.
+
+    The model is broadcast once; each task streams Arrow batches through it.
+    """
+    sc = df.sparkSession.sparkContext
+    shipped = sc.broadcast(model)
+
+    def blocks(frames):
+        import pandas as pd
+        m = shipped.value
+        for frame in frames:
+            for start in range(0, len(frame), batch_size):
+                part = frame.iloc[start:start + batch_size]
+                yield pd.DataFrame({key_col: part[key_col].to_numpy(), "p_positive": m.predict(list(part[tokens_col]))})
+
+    return df.select(key_col, tokens_col).mapInPandas(blocks, f"{key_col} long, p_positive double")
+
+
+def batch_model_inference(spark: SparkSession, folder: str, batch_size: int = 10_000) -> DataFrame:
+    """The whole corpus scored in blocks by a broadcast single-machine text model."""
+    train = training_frame(spark, folder).select("id", "label", letter_tokens("tweet").alias("tokens"))
+    model = fit_linear_text_model(train)
+    return score_in_blocks(train, model, batch_size=batch_size)
