@@ -6,6 +6,8 @@ extra pass over the data, which at scale is a full scan before the real one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,25 +70,38 @@ def csv_header_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
 
 
-def csv_schema_scan(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                    header: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Headerless (or headed) delimited file with a declared schema; returns (rows, quarantine).
+def csv_schema_scan(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Headerless, line-oriented delimited file with a declared schema; returns (rows, quarantine).
 
-    Lines with a wrong field count or a value that does not fit its type go to the
-    quarantine with the raw line, instead of appearing as half-null rows.
+    Fields are quoted with '"' and quotes inside them doubled. A line whose number of
+    fields (separators outside quotes, plus one) differs from the schema, or with a value
+    that does not fit its type, goes to the quarantine with the raw line; an empty field
+    of a non-text column is null. Each line is parsed by ``from_csv`` next to its raw
+    text, so both outputs come from one pass.
     """
-    corrupt = "_corrupt_record"
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
-    df = (spark.read.schema(with_corrupt).option("sep", sep).option("header", header)
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
-          .option("quote", '"').option("escape", '"').option("multiLine", False)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("enforceSchema", True).csv(path))
-    # Cache-free two-way split: Spark forbids queries on the corrupt column alone, so
-    # keep every column in both projections.
-    good = df.filter(F.col(corrupt).isNull()).select(*[f.name for f in schema.fields])
-    bad = df.filter(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("raw_line"))
-    return good, bad
+    names = [f"f{i}" for i in range(len(schema.fields))]
+    as_text = ", ".join(f"`{n}` string" for n in names)
+    opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    outside_quotes = re.escape(sep) + '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    lines = spark.read.text(path).select(
+        F.col("value").alias("raw_line"), F.from_csv(F.col("value"), as_text, opts).alias("p"),
+        F.size(F.split(F.col("value"), outside_quotes, -1)).alias("n_fields"))
+    typed, fits = [], [F.col("n_fields") == len(names)]
+    for n, f in zip(names, schema.fields):
+        text = F.col(f"p.{n}")
+        if isinstance(f.dataType, T.StringType):
+            typed.append(text.alias(f.name))
+            continue
+        value = F.when(text.isNull() | (F.trim(text) == ""), F.lit(None)).otherwise(text.try_cast(f.dataType))
+        typed.append(value.alias(f.name))
+        fits.append(text.isNull() | (F.trim(text) == "") | value.isNotNull())
+    ok = fits[0]
+    for c in fits[1:]:
+        ok = ok & c
+    checked = lines.withColumn("__ok", F.coalesce(ok, F.lit(False)))
+    return (checked.filter(F.col("__ok")).select(*typed),
+            checked.filter(~F.col("__ok")).select("raw_line"))
 
 
 def csv_strict_load(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
