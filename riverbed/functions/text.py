@@ -25,15 +25,20 @@ def java_split(s, pattern) -> Column:
 
     Spark's ``split`` keeps trailing empty strings; Java's does not. The empty string
     gives ``['']`` and a string made only of separators gives ``[]``. ``pattern`` is a
-    regex string or a regex column.
+    regex string or a regex column. The split runs once: its result is bound to a
+    lambda variable instead of being referenced (and so re-evaluated) twice.
     """
     s = _col(s)
-    parts = F.split(s, pattern if isinstance(pattern, Column) else F.lit(pattern), -1)
-    last_kept = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
+    split = F.split(s, pattern if isinstance(pattern, Column) else F.lit(pattern), -1)
+
+    def trim_trailing(parts: Column) -> Column:
+        last_kept = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
+        return F.slice(parts, 1, last_kept)
+
     return (
         F.when(s.isNull(), F.lit(None))
         .when(s == "", F.array(F.lit("")))
-        .otherwise(F.slice(parts, 1, last_kept))
+        .otherwise(F.get(F.transform(F.array(split), trim_trailing), 0))
     )
 
 

@@ -92,3 +92,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         *[left[c] for c in left.columns if c not in keys],
         *[right[c] for c in right.columns if c not in keys],
     )
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose values are computed exactly once per row.
+
+    The optimizer may inline a column's definition into every expression that reads it,
+    including filters pushed below it, so an expensive per-row value (regex splits,
+    higher-order functions over arrays) read several times is also computed several
+    times. Produced by a one-element ``inline`` generator, the values become generator
+    output, which later expressions and filters read instead of recomputing.
+    """
+    packed = F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
+    return df.select("*", packed)
