@@ -116,13 +116,12 @@ def district_month_grid(spark: SparkSession, folder: str) -> DataFrame:
 def district_pairs_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Every ordered pair of distinct districts with both incident counts and their difference.
 
-    Districts are aggregated first; the inequality join then runs over two tables of one
-    row per district, the smaller broadcast behind a row-count check.
+    Districts are aggregated first, so the inequality join runs over two tables of one
+    row per district; AQE sees their measured size and broadcasts one side.
     """
     counts = (read_table(spark, folder, "incidents").filter(F.col("district").isNotNull())
               .groupBy("district").agg(F.count(F.lit(1)).alias("incidents")))
-    a = counts.alias("a")
-    b = bounded_broadcast(counts, 100_000).alias("b")
+    a, b = counts.alias("a"), counts.alias("b")
     return a.join(b, F.col("a.district") != F.col("b.district")).select(
         F.col("a.district").alias("district_a"), F.col("b.district").alias("district_b"),
         F.col("a.incidents").alias("incidents_a"), F.col("b.incidents").alias("incidents_b"),

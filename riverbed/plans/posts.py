@@ -46,7 +46,7 @@ def top_user_posts(posts: DataFrame, users: DataFrame) -> DataFrame:
     named = per_user.join(users.select(F.col("id").alias("user_id"), "name"), "user_id")
     best = top_k(named.groupBy("name").agg(F.sum("s").alias("t")), [F.desc("t"), F.asc("name")], 1).select("name")
     ids = users.join(best, "name", "left_semi").select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
-    return posts.join(bounded_broadcast(ids, DIMENSION_MAX_ROWS), "user_id").select(
+    return posts.join(ids, "user_id").select(
         "id", "user_name", "sentiment", "text")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens, space_tokens, whitespace_tokens
-from riverbed.operators.relational import bounded_broadcast
 from riverbed.sources.files import parse_json_lines, read_table
 from riverbed.streaming.runner import complete_mode_writer, foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
@@ -24,9 +23,6 @@ POSITIVE_CODE = 4
 #: Number of hashed term buckets of the sentiment features.
 NUM_FEATURES = 1000
 
-#: A vocabulary up to this many terms is broadcast to the documents; larger ones shuffle.
-VOCABULARY_BROADCAST_ROWS = 2_000_000
-
 WINE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("country", T.StringType()),
     T.StructField("points", T.IntegerType()), T.StructField("price", T.DoubleType()),
@@ -71,8 +67,9 @@ def tfidf(docs: DataFrame, doc_keys: list[str], tokens_col: str, max_df: float =
 
     Terms found in more than ``max_df`` of the documents are dropped before normalizing.
     Term frequencies and document frequencies are two aggregations; the document
-    frequency table joins back broadcast when the vocabulary is small enough, else by a
-    shuffle join on the term (AQE splits hot terms).
+    frequency table joins back on the term. It is derived data, so no hint is forced:
+    AQE broadcasts it when its measured size is small and otherwise keeps the shuffle
+    join, splitting hot terms.
     """
     n = docs.count()
     terms = docs.select(*doc_keys, F.explode(tokens_col).alias("term"))
@@ -80,7 +77,7 @@ def tfidf(docs: DataFrame, doc_keys: list[str], tokens_col: str, max_df: float =
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     if max_df < 1.0:
         df_ = df_.filter(F.col("df") / F.lit(n) <= max_df)
-    weighted = tf.join(bounded_broadcast(df_, VOCABULARY_BROADCAST_ROWS), "term").withColumn(
+    weighted = tf.join(df_, "term").withColumn(
         "raw", F.col("tf") * (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*doc_keys)))
     return weighted.withColumn("weight", F.col("raw") / norm).drop("raw")
