@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.relational import approx_lower_median, bounded_broadcast, latest_per_key, top_k
+from riverbed.operators.sequences import POS, neighbours, number_rows, running_max
 from riverbed.sources.files import parquet_roundtrip, read_table
 from riverbed.workspace import fresh_dir
 
@@ -107,26 +108,30 @@ def orders_running_totals(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("customer_orders").cast("bigint"), F.col("overall_running").cast("bigint"))
 
 
-def _history_window():
-    return Window.partitionBy("purchaser").orderBy("order_date", "id")
+HISTORY_ORDER = ["order_date", "id"]
 
 
 def orders_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity two orders ahead (null past the end) and behind (0 before the start), first,
-    last-so-far (date peers included) and last quantity of each purchaser's history."""
+    last-so-far (date peers included) and last quantity of each purchaser's history.
+
+    Positions come from ``number_rows`` (range partitioning splits a hot purchaser), the
+    first and last quantities ride along with its per-segment offsets, and the two
+    neighbours are gathered by (purchaser, position). The last quantity among date peers
+    is an aggregate per (purchaser, date) joined back on that pair.
+    """
     orders = _orders(spark, folder).select("id", "purchaser", "order_date", "quantity")
-    w = _history_window()
-    by_date = Window.partitionBy("purchaser").orderBy("order_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # last_so_far: the last row among date peers is the one with the largest id.
-    return orders.select(
-        "id", "purchaser",
-        F.lead("quantity", 2).over(w).alias("lead2"),
-        F.lag("quantity", 2, 0).over(w).alias("lag2"),
-        F.first("quantity").over(whole).alias("first_qty"),
-        F.max_by("quantity", F.struct("order_date", "id")).over(by_date).alias("last_so_far"),
-        F.last("quantity").over(whole).alias("last_qty"),
-    )
+    numbered = number_rows(orders, "purchaser", HISTORY_ORDER, carry=["quantity"])
+    near = neighbours(numbered, "purchaser", ["quantity", "id", "order_date", "__first_quantity", "__last_quantity"],
+                      [0, 2, -2])
+    peers = orders.groupBy("purchaser", "order_date").agg(F.max_by("quantity", "id").alias("last_so_far"))
+    out = near.join(peers, (near["purchaser"] == peers["purchaser"]) & (near["order_date@0"] == peers["order_date"]))
+    return out.select(
+        F.col("id@0").alias("id"), near["purchaser"],
+        F.col("quantity@2").alias("lead2"),
+        F.when(F.col(POS) >= 2, F.col("quantity@-2")).otherwise(F.lit(0)).cast("int").alias("lag2"),
+        F.col("__first_quantity@0").alias("first_qty"), F.col("last_so_far"),
+        F.col("__last_quantity@0").alias("last_qty"))
 
 
 #: Row frames of ``orders_row_frames``: column name -> (start, end); None is unbounded.
@@ -140,22 +145,37 @@ ROW_FRAMES = {
 def orders_row_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum quantity over twelve row frames of each purchaser's ordered history.
 
-    Frames that run from a moving start to the end are computed as frames from the start
-    under the reversed order, which Spark evaluates in one pass instead of rescanning.
+    Bounded frames are maxima of the neighbours at offsets -2..2. Frames open at one end
+    use the running maximum from the start (prefix) and from the end (suffix) at a
+    neighbouring position: (U, k) is the prefix at position + k (the last position when
+    beyond it), (k, U) the suffix at position + k (the first when before it), and (U, U)
+    is the larger of the prefix and the suffix at the row itself. No step keys a shuffle
+    or a window by purchaser alone.
     """
     orders = _orders(spark, folder).select("id", "purchaser", "order_date", "quantity")
-    fwd = _history_window()
-    rev = Window.partitionBy("purchaser").orderBy(F.desc("order_date"), F.desc("id"))
-    U = None
-    cols = []
-    for name, (lo, hi) in ROW_FRAMES.items():
-        if hi is U and lo is not U:
-            spec = rev.rowsBetween(Window.unboundedPreceding, -lo)
-        else:
-            spec = fwd.rowsBetween(Window.unboundedPreceding if lo is U else lo,
-                                   Window.unboundedFollowing if hi is U else hi)
-        cols.append(F.max("quantity").over(spec).alias(name))
-    return orders.select("id", *cols)
+    numbered = number_rows(orders, "purchaser", HISTORY_ORDER)
+    runs = running_max(numbered, "purchaser", "quantity", keep=["id"])
+    near = neighbours(runs, "purchaser", ["quantity", "__prefix", "__suffix", "id"], [-2, -1, 0, 1, 2])
+
+    def q(o):
+        return F.col(f"quantity@{o}")
+
+    whole = F.greatest(F.col("__prefix@0"), F.col("__suffix@0"))
+    frames = {
+        "m_2p_0": F.greatest(q(-2), q(-1), q(0)),
+        "m_2p_u": F.coalesce(F.col("__suffix@-2"), F.col("__suffix@-1"), whole),
+        "m_1p_2f": F.greatest(q(-1), q(0), q(1), q(2)),
+        "m_2p_1p": F.greatest(q(-2), q(-1)),
+        "m_1f_2f": F.greatest(q(1), q(2)),
+        "m_u_0": F.col("__prefix@0"),
+        "m_0_0": q(0),
+        "m_0_1f": F.greatest(q(0), q(1)),
+        "m_0_u": F.col("__suffix@0"),
+        "m_u_1p": F.col("__prefix@-1"),
+        "m_u_1f": F.coalesce(F.col("__prefix@1"), F.col("__prefix@0")),
+        "m_u_u": whole,
+    }
+    return near.select(F.col("id@0").alias("id"), *[frames[n].cast("int").alias(n) for n in ROW_FRAMES])
 
 
 def product_weight_ranks(spark: SparkSession, folder: str) -> DataFrame:
