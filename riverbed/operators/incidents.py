@@ -22,13 +22,21 @@ def crime_types(codes: DataFrame, code_col: str = "code", name_col: str = "name"
     ).distinct()
 
 
-def district_profile(incidents: DataFrame, codes: DataFrame, top_types: int = 3) -> DataFrame:
+def one_type_per_code(types: DataFrame) -> DataFrame:
+    """One crime type per code: the smallest of its types (an aggregate over the code list)."""
+    return types.groupBy("code").agg(F.min("crime_type").alias("crime_type"))
+
+
+def district_profile(incidents: DataFrame, codes: DataFrame, top_types: int = 3, dedupe_key: str | None = None,
+                     single_type: bool = False) -> DataFrame:
     """Per district: joined rows, lower median of monthly counts, most frequent crime types
     and mean coordinates.
 
     Facts are distinct (district, month, year, lat, long, offense_code) tuples, joined to the
     distinct (code, crime_type) pairs, so a code with two types counts twice and codes
-    missing from the list drop out. A null district is its own group.
+    missing from the list drop out. A null district is its own group. With ``dedupe_key``
+    facts are distinct per that key as well (separate incidents at one place and month
+    then count apart); with ``single_type`` each code keeps one crime type.
 
     Plan: the distinct runs as a two-phase aggregate; the code list is broadcast behind a
     row-count check; one aggregate to (district, year, month, crime_type) with partial
@@ -36,12 +44,19 @@ def district_profile(incidents: DataFrame, codes: DataFrame, top_types: int = 3)
     per-district results are computed from that one small aggregate (its exchange is
     reused) and joined on district, null-safe.
     """
-    facts = incidents.select(
+    cols = [
         "district", F.col("month").cast("int").alias("month"), F.col("year").cast("int").alias("year"),
         F.col("lat").cast("double").alias("lat"), F.col("long").cast("double").alias("long"),
         F.col("offense_code").cast("int").alias("offense_code"),
-    ).distinct()
-    types = bounded_broadcast(crime_types(codes), CODE_LIST_MAX_ROWS)
+    ]
+    if dedupe_key is None:
+        facts = incidents.select(*cols).distinct()
+    else:
+        facts = incidents.select(dedupe_key, *cols).distinct().drop(dedupe_key)
+    types = crime_types(codes)
+    if single_type:
+        types = one_type_per_code(types)
+    types = bounded_broadcast(types, CODE_LIST_MAX_ROWS)
     joined = facts.join(types, facts.offense_code == types.code, "inner")
 
     cells = joined.groupBy("district", "year", "month", "crime_type").agg(

@@ -132,6 +132,19 @@ class Satellite:
         return rows.join(sat.select("hk_plant_product_id", "hashdiff"), ["hk_plant_product_id", "hashdiff"], "left_anti")
 
 
+def versions_vs_newest(sat_rows_per_file: DataFrame, measures) -> DataFrame:
+    """Satellite rows when each version is compared with the newest stored one only.
+
+    ``sat_rows_per_file`` holds one row per (key, dt, measures, file); a version is kept
+    when its hashdiff differs from the one loaded by the previous file that staged the
+    same (key, dt). The window runs per (key, dt), whose size is bounded by the number
+    of files.
+    """
+    w = Window.partitionBy(BUSINESS_KEY, "dt").orderBy("file_id")
+    return (sat_rows_per_file.withColumn("__prev", F.lag("hashdiff").over(w))
+            .filter(F.col("__prev").isNull() | (F.col("__prev") != F.col("hashdiff"))).drop("__prev"))
+
+
 PLAN_FACT = Satellite("sat", ("plan", "fact"))
 BP_PPR = Satellite("sat2", ("bp", "ppr"), require_any=True)
 

@@ -40,6 +40,14 @@ def district_profile_tables(spark: SparkSession, folder: str) -> DataFrame:
     return district_profile(read_table(spark, folder, "incidents"), read_table(spark, folder, "offense_codes"))
 
 
+def district_profile_by_incident(spark: SparkSession, folder: str) -> DataFrame:
+    """The district profile with facts kept apart per incident number and one crime type
+    (the smallest) per code, so repeated offences of an incident count once and a code
+    listed under two types is not counted twice."""
+    return district_profile(read_table(spark, folder, "incidents"), read_table(spark, folder, "offense_codes"),
+                            dedupe_key="incident_number", single_type=True)
+
+
 def crime_type_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (code, crime_type) of the offence code list."""
     return crime_types(read_table(spark, folder, "offense_codes"))
@@ -186,3 +194,19 @@ with c as (select district, street, count(*) as incidents from incidents where s
 r as (select *, row_number() over (partition by district order by incidents desc, street) as position from c)
 select district, position::int as position, street, incidents from r where position <= 3
 """
+
+DISTRICT_PROFILE_BY_INCIDENT_SQL = """
+with facts as (select distinct incident_number, district, month, year, lat, long, offense_code from incidents),
+codes as (select code, min(trim(split_part(name, '-', 1))) as crime_type from offense_codes group by code),
+j as (select f.*, c.crime_type from facts f join codes c on f.offense_code = c.code),
+tot as (select district, count(*) as crimes_total, avg(lat) as lat, avg(long) as lng from j group by district),
+mon as (select district, quantile_disc(n, 0.5) as crimes_monthly
+        from (select district, year, month, count(*) as n from j group by district, year, month) group by district),
+ty as (select district, crime_type, row_number() over (partition by district order by count(*) desc, crime_type) as rk
+       from j group by district, crime_type),
+fr as (select district, string_agg(crime_type, ', ' order by rk) as frequent_crime_types from ty where rk <= 3 group by district)
+select tot.district, tot.crimes_total::bigint as crimes_total, mon.crimes_monthly::bigint as crimes_monthly,
+       fr.frequent_crime_types, tot.lat, tot.lng
+from tot join mon on tot.district is not distinct from mon.district
+         join fr on tot.district is not distinct from fr.district
+"""

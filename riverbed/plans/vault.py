@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.keys import hash_key
 from riverbed.operators.vault import (BP_PPR, BUSINESS_KEY, PLAN_FACT, VaultStore, audit, current_view, hub_from,
-                                      monthly_mart, multi_satellite_view, new_ledger_rows, ods_rows)
+                                      monthly_mart, multi_satellite_view, new_ledger_rows, ods_rows,
+                                      versions_vs_newest)
 from riverbed.sources.files import read_table
 from riverbed.workspace import fresh_dir
 
@@ -44,6 +46,16 @@ def vault_satellite_extend(spark: SparkSession, folder: str) -> DataFrame:
     return _all_tables(spark, folder)[4]
 
 
+def vault_satellite_newest_only(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan/fact satellite when a version is compared with the newest stored version
+    only: after A, B, A all three are kept, each with the file that loaded it."""
+    _, ods, _, _, _ = _all_tables(spark, folder)
+    per_file = ods.select(
+        hash_key(F.col(BUSINESS_KEY)).alias("hk_plant_product_id"), BUSINESS_KEY, "dt", "plan", "fact",
+        hash_key(F.col("dt"), F.col("plan"), F.col("fact")).alias("hashdiff"), "file_id", "load_ts")
+    return versions_vs_newest(per_file, PLAN_FACT.measures)
+
+
 def vault_current_view(spark: SparkSession, folder: str) -> DataFrame:
     _, _, hub, sat, _ = _all_tables(spark, folder)
     return current_view(hub, sat)
@@ -217,3 +229,11 @@ select dt, case when mg <= 1 then 'day' when yg < 2 then 'month' else 'year' end
        rows
 from g
 """
+
+VAULT_SATELLITE_NEWEST_ONLY_SQL = f"""with {_VAULT_BASE},
+v as (select {_hash('plant_product_id')} as hk_plant_product_id, plant_product_id, dt, plan, fact,
+             {_hash('dt', 'plan', 'fact')} as hashdiff, file_id, load_ts from ods),
+l as (select *, lag(hashdiff) over (partition by plant_product_id, dt order by file_id) as prev from v)
+select hk_plant_product_id, plant_product_id, dt, plan, fact, hashdiff, file_id, load_ts from l
+where prev is null or prev <> hashdiff
+"""
