@@ -9,7 +9,7 @@ from riverbed.functions.keys import hash_key
 from riverbed.functions.text import java_split, letter_tokens, prefix_before, space_tokens, whitespace_tokens
 
 
-def reference_java_split(s: str, sep: str) -> list[str]:
+def java_split_by_hand(s: str, sep: str) -> list[str]:
     """java.lang.String.split with a literal separator and limit 0, written out."""
     if s == "":
         return [""]
@@ -24,7 +24,7 @@ def test_java_split_matches_brute_force_over_all_short_strings(spark):
     df = spark.createDataFrame([(s,) for s in strings], "s string")
     got = {r.s: list(r.parts) for r in df.select("s", java_split("s", re.escape("###")).alias("parts")).collect()}
     for s in strings:
-        assert got[s] == reference_java_split(s, "###"), s
+        assert got[s] == java_split_by_hand(s, "###"), s
 
 
 def test_java_split_of_null_is_null(spark):
