@@ -79,7 +79,8 @@ def new_ods_rows(stage: DataFrame, ledger: DataFrame, ods: DataFrame | None) ->
     """ODS rows not yet stored (by file_id, dt, key), and the quarantine."""
     rows, quarantine = ods_rows(stage, ledger)
     if ods is not None:
-        rows = rows.join(ods.select("file_id", "dt", BUSINESS_KEY), ["file_id", "dt", BUSINESS_KEY], "left_anti")
+        rows = rows.join(ods.select("file_id", "dt", BUSINESS_KEY), ["file_id", "dt", BUSINESS_KEY],
+                         "left_anti").select(*rows.columns)
     return rows, quarantine
 
 
@@ -95,7 +96,7 @@ def hub_from(ods: DataFrame) -> DataFrame:
 def new_hub_rows(ods_batch: DataFrame, hub: DataFrame | None) -> DataFrame:
     rows = hub_from(ods_batch)
     if hub is not None:
-        rows = rows.join(hub.select(BUSINESS_KEY), BUSINESS_KEY, "left_anti")
+        rows = rows.join(hub.select(BUSINESS_KEY), BUSINESS_KEY, "left_anti").select(*rows.columns)
     return rows
 
 
@@ -128,8 +129,10 @@ class Satellite:
             return rows
         if newest_only:
             sat = newest_versions(sat, self.measures).select("hk_plant_product_id", "dt", "hashdiff")
-            return rows.join(sat, ["hk_plant_product_id", "dt", "hashdiff"], "left_anti")
-        return rows.join(sat.select("hk_plant_product_id", "hashdiff"), ["hk_plant_product_id", "hashdiff"], "left_anti")
+            new = rows.join(sat, ["hk_plant_product_id", "dt", "hashdiff"], "left_anti")
+        else:
+            new = rows.join(sat.select("hk_plant_product_id", "hashdiff"), ["hk_plant_product_id", "hashdiff"], "left_anti")
+        return new.select(*rows.columns)
 
 
 def versions_vs_newest(sat_rows_per_file: DataFrame, measures) -> DataFrame:

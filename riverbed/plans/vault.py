@@ -25,25 +25,41 @@ def _all_tables(spark: SparkSession, folder: str):
     return ledger, ods, hub_from(ods), PLAN_FACT.rows(ods), BP_PPR.rows(ods)
 
 
+def _stored_tables(spark: SparkSession, folder: str) -> VaultStore:
+    """Every staged file loaded into append-only vault tables, then loaded again (a no-op)."""
+    store = VaultStore(spark, fresh_dir(spark, "vault"))
+    stage = _stage(spark, folder)
+    store.load_file(stage)
+    before = store.counts()
+    store.load_file(stage)
+    if store.counts() != before:
+        raise RuntimeError("rerunning a vault load appended rows")
+    return store
+
+
 def vault_register_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger rows: one file id per business date, in date order."""
-    return new_ledger_rows(_stage(spark, folder), None)
+    """The load ledger: one file id per business date, in date order (append-only)."""
+    return _stored_tables(spark, folder).read("ledger")
 
 
 def vault_ods_load(spark: SparkSession, folder: str) -> DataFrame:
-    return _all_tables(spark, folder)[1].select(*ODS_OUT)
+    """Raw history: staged rows tagged with their newest ledger entry, conflicts quarantined."""
+    return _stored_tables(spark, folder).read("ods").select(*ODS_OUT)
 
 
 def vault_hub_load(spark: SparkSession, folder: str) -> DataFrame:
-    return _all_tables(spark, folder)[2]
+    """Hub: each business key with its hash key and earliest file."""
+    return _stored_tables(spark, folder).read("hub")
 
 
 def vault_satellite_load(spark: SparkSession, folder: str) -> DataFrame:
-    return _all_tables(spark, folder)[3]
+    """Plan/fact satellite: versions new against all history, with their first file."""
+    return _stored_tables(spark, folder).read("sat")
 
 
 def vault_satellite_extend(spark: SparkSession, folder: str) -> DataFrame:
-    return _all_tables(spark, folder)[4]
+    """Second satellite for the later bp/ppr columns, loaded the same way."""
+    return _stored_tables(spark, folder).read("sat2")
 
 
 def vault_satellite_newest_only(spark: SparkSession, folder: str) -> DataFrame:
