@@ -84,8 +84,12 @@ def change_state(changes: DataFrame) -> DataFrame:
 
 def apply_changes(state: DataFrame, changes_state: DataFrame) -> DataFrame:
     """Newest state row per id by (lsn, partition, offset); delete markers are kept."""
-    both = state.select(*STATE_COLUMNS).unionByName(changes_state.select(*STATE_COLUMNS))
-    best = both.groupBy("id").agg(F.max(F.struct("lsn", "partition", "offset", "deleted", "first_name",
+    return newest_state(state.select(*STATE_COLUMNS).unionByName(changes_state.select(*STATE_COLUMNS)))
+
+
+def newest_state(log: DataFrame) -> DataFrame:
+    """Newest row per id of a log of state rows (an aggregate with map-side combining)."""
+    best = log.groupBy("id").agg(F.max(F.struct("lsn", "partition", "offset", "deleted", "first_name",
                                                  "last_name", "email")).alias("s"))
     return best.select("id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
 

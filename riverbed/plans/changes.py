@@ -4,10 +4,10 @@ and e-mail set comparisons between the snapshot and the captured changes."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.operators.changes import (CHANGE_COLUMNS, apply_changes, change_state, live_rows, parse_changes,
-                                        snapshot_state)
+from riverbed.operators.changes import (CHANGE_COLUMNS, STATE_COLUMNS, apply_changes, change_state, live_rows,
+                                        newest_state, parse_changes, snapshot_state)
 from riverbed.sources.files import read_table
-from riverbed.streaming.runner import foreach_batch, table_stream
+from riverbed.streaming.runner import append_to_parquet, foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
 #: Redeliveries arrive close to the original; duplicate keys are remembered this long.
@@ -41,53 +41,52 @@ def cdc_change_parse(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(f"{out}/changes").select(*CHANGE_COLUMNS)
 
 
-class SnapshotTable:
-    """A keyed snapshot table kept as one folder per committed micro-batch.
+class SnapshotLog:
+    """A keyed snapshot kept as an append-only log of state rows plus a read-time view.
 
-    Each batch reads the newest committed version, merges its changes and writes
-    ``state/batch=<id>`` (overwritten on retry, so a batch id applies once), then records
-    the id in the commit log. Readers take the highest committed id.
+    The initial snapshot is written once at log position 0. Each micro-batch appends its
+    parsed change rows (delete markers included) through Spark's exactly-once file sink,
+    so a trigger costs work in proportion to its own changes, never to the table. The
+    current table is the newest row per id by (lsn, partition, offset) with delete
+    markers dropped: an aggregate with map-side combining. Appending a redelivered or
+    retried change again leaves that view unchanged.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
-        self.spark, self.root, self.initial = spark, root.rstrip("/"), initial
+        self.spark, self.root = spark, root.rstrip("/")
+        self.base = f"{self.root}/snapshot"
+        self.changes = f"{self.root}/changes"
+        try:
+            spark.read.parquet(self.base)
+        except Exception as e:
+            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                raise
+            snapshot_state(initial).write.mode("errorifexists").parquet(self.base)
+
+    def append_stream(self, messages: DataFrame, checkpoint: str) -> None:
+        """Append the state rows of a change-message stream (restartable on ``checkpoint``)."""
+        changes, _ = parse_changes(dedupe_redeliveries(messages))
+        append_to_parquet(change_state(changes).select(*STATE_COLUMNS), self.changes, checkpoint)
 
-    def _committed(self) -> list[int]:
+    def state(self) -> DataFrame:
+        log = self.spark.read.parquet(self.base).select(*STATE_COLUMNS)
         try:
-            log = self.spark.read.parquet(f"{self.root}/commits")
+            log = log.unionByName(self.spark.read.parquet(self.changes).select(*STATE_COLUMNS))
         except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return []
-            raise
-        return sorted({r[0] for r in log.select("batch_id").distinct().collect()})
-
-    def state(self, before: int | None = None) -> DataFrame:
-        ids = [i for i in self._committed() if before is None or i < before]
-        if not ids:
-            return snapshot_state(self.initial)
-        return self.spark.read.parquet(f"{self.root}/state/batch={ids[-1]}")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        changes, _ = parse_changes(batch)
-        merged = apply_changes(self.state(before=batch_id), change_state(changes))
-        merged.write.mode("overwrite").parquet(f"{self.root}/state/batch={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/commits")
+            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+                raise
+        return newest_state(log)
 
     def live(self) -> DataFrame:
         return live_rows(self.state())
 
 
-def apply_change_stream(spark: SparkSession, stream: DataFrame, table: SnapshotTable, checkpoint: str) -> None:
-    """Merge every micro-batch of the change topic into the snapshot table (restartable)."""
-    foreach_batch(dedupe_redeliveries(stream), table.merge, checkpoint=checkpoint)
-
-
 def cdc_stream_apply(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The customer snapshot kept current from the change topic read as a stream."""
     root = root or fresh_dir(spark, "cdc-snapshot")
-    table = SnapshotTable(spark, root, read_table(spark, folder, "shop_customers"))
-    apply_change_stream(spark, _change_stream(spark, folder), table, f"{root}/checkpoint")
-    return table.live()
+    log = SnapshotLog(spark, root, read_table(spark, folder, "shop_customers"))
+    log.append_stream(_change_stream(spark, folder), f"{root}/checkpoint")
+    return log.live()
 
 
 def cdc_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -234,3 +234,16 @@ select token, count(*) as count
 from (select unnest({_JAVA_SPLIT.format(s="tweet", p=" ")}) as token from tweet_corpus)
 group by token
 """
+
+WINE_JSON_INGEST_SQL = """
+with l as (select line_id, try(json(value)) as j from wine_lines),
+o as (select * from l where j is not null and json_type(j) = 'OBJECT'),
+typed as (select line_id, j,
+  json_type(j->'id') as tid, json_type(j->'points') as tpo, json_type(j->'price') as tpr from o)
+select line_id, (j->>'id')::bigint as id, j->>'country' as country, (j->>'points')::int as points,
+       (j->>'price')::double as price, j->>'title' as title, j->>'variety' as variety, j->>'winery' as winery
+from typed
+where (tid is null or tid in ('NULL', 'BIGINT', 'UBIGINT'))
+  and (tpo is null or tpo = 'NULL' or (tpo in ('BIGINT', 'UBIGINT') and try_cast(j->>'points' as int) is not null))
+  and (tpr is null or tpr in ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.changes import (apply_changes, change_state, live_rows, lookup, parse_changes,
                                         secondary_lookup, snapshot_state, upsert)
-from riverbed.plans.changes import SnapshotTable, apply_change_stream, dedupe_redeliveries
+from riverbed.plans.changes import SnapshotLog, dedupe_redeliveries
 
 MSG_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -73,22 +73,24 @@ def test_apply_in_log_order_keeps_delete_markers(spark):
     assert state.filter("id = 7").first().deleted
 
 
-def test_streamed_merges_in_chunks_equal_one_batch_and_survive_restart(spark, tmp_path):
+def test_streamed_log_in_chunks_equals_one_batch_and_survives_restart(spark, tmp_path):
     msgs = scenario(spark).orderBy("partition", "offset").collect()
-    src = str(tmp_path / "src")
-    root = str(tmp_path / "snap")
-    table = SnapshotTable(spark, root, snapshot(spark))
     schema = scenario(spark).schema
-    for i, chunk in enumerate((msgs[:4], msgs[4:8], msgs[8:])):
+    src, root = str(tmp_path / "src"), str(tmp_path / "snap")
+    log = SnapshotLog(spark, root, snapshot(spark))
+    for chunk in (msgs[:4], msgs[4:8], msgs[8:]):
         spark.createDataFrame(chunk, schema).write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-        apply_change_stream(spark, stream, table, f"{root}/checkpoint")   # stops, restarts on the next chunk
-    got = {(r.id, r.first_name, r.last_lsn) for r in table.live().collect()}
+        log.append_stream(stream, f"{root}/checkpoint")       # stops, then restarts on the next chunk
+    got = {(r.id, r.first_name, r.last_lsn) for r in log.live().collect()}
     assert got == expected_live()
-    # Retrying the last committed batch id writes the same state again.
-    last = max(r.batch_id for r in spark.read.parquet(f"{root}/commits").collect())
-    table.merge(spark.createDataFrame(msgs[8:], schema), last)
-    assert {(r.id, r.first_name, r.last_lsn) for r in table.live().collect()} == expected_live()
+    # A second log on the same folder keeps the stored snapshot and changes.
+    again = SnapshotLog(spark, root, snapshot(spark))
+    assert {(r.id, r.first_name, r.last_lsn) for r in again.live().collect()} == expected_live()
+    # Changes delivered again (as by a retried batch) leave the view unchanged.
+    stream = spark.readStream.schema(schema).parquet(src)
+    again.append_stream(stream, str(tmp_path / "fresh-checkpoint"))
+    assert {(r.id, r.first_name, r.last_lsn) for r in again.live().collect()} == expected_live()
 
 
 def test_upsert_last_write_wins_and_keeps_store_columns(spark):
