@@ -66,3 +66,15 @@ def test_feed_sample_batches(spark, medium):
     assert all(r.tweet in corpus for r in rows)
     again = sentiment.tweet_feed_sample(spark, medium, fraction=0.05, seed=9, batches=2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_held_out_accuracy_beats_the_majority_class(spark, medium):
+    from riverbed.operators.sentiment import forest_pipeline, labels_by_frequency, logistic_pipeline
+    data = sentiment.training_frame(spark, medium)
+    train, test = data.randomSplit([0.8, 0.2], seed=3)
+    share = test.select(F.avg("label")).first()[0]
+    majority = max(share, 1 - share)
+    lr = sentiment.logistic_scores(logistic_pipeline().fit(train), test)
+    rf = sentiment.forest_scores(forest_pipeline(labels_by_frequency(train), seed=7).fit(train), test)
+    assert accuracy(lr, "prediction") > majority + 0.05
+    assert accuracy(rf, "predicted_label") > majority + 0.03
