@@ -10,5 +10,3 @@ Subpackages:
 - ``streaming``: Structured Streaming sources, sinks and jobs.
 - ``plans``: the end-to-end jobs, each taking a SparkSession and the folder of input tables.
 """
-
-__all__ = ["workspace"]
