@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens
+from riverbed.operators.sequences import MID, PID, POS, number_rows
 from riverbed.operators.sentiment import (binary_label, class_probability, featurizer_stages, classifier_stages,
                                           fitted_labels, forest_pipeline, labels_by_frequency, logistic_pipeline, positive_flag,
                                           PlusOneIdf, tfidf_forest_pipeline)
@@ -105,21 +106,28 @@ GRID_MAX_DF = (0.5, 0.75, 1.0)
 KEEP_ALL_TERMS = float(2 ** 62)
 
 
-def fold_column(folds: int, seed: int = FOLD_SEED):
-    """Fold number from a seeded hash of the row's id and text: independent of the label,
-    so each label spreads evenly over the folds, and equal rows share a fold."""
-    return F.pmod(F.xxhash64("id", "tweet", F.lit(seed)), F.lit(folds)).cast("int")
+def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = FOLD_SEED) -> DataFrame:
+    """Add ``fold``: each label's rows, in a seeded random order, dealt round-robin into
+    ``folds`` folds, so every fold holds the same share of every label (within one row).
+
+    Positions inside a label come from range-partitioned numbering, so a label holding
+    most of the corpus is still spread over many tasks.
+    """
+    keyed = df.withColumn("__rand", F.xxhash64(*df.columns, F.lit(seed)))
+    numbered = number_rows(keyed, label, ["__rand"])
+    return numbered.withColumn("fold", (F.col(POS) % folds).cast("int")).drop("__rand", POS, PID, MID)
 
 
 def sentiment_grid_search(spark: SparkSession, folder: str, folds: int = 3, parallelism: int = 4) -> DataFrame:
     """Three-fold cross-validation of TF-IDF + random forest over 18 settings.
 
-    One CrossValidator fits the 54 models (``parallelism`` at a time); each setting's
-    mean accuracy is reported, and the best one (ties: fewest trees, smaller depth,
-    smaller max_df, which is the grid's order) is refitted on all rows and saved.
+    Folds are stratified by label (``stratified_folds``). One CrossValidator fits the 54
+    models (``parallelism`` at a time); each setting's mean accuracy is reported, and the
+    best one (ties: fewest trees, smaller depth, smaller max_df, which is the grid's
+    order) is refitted on all rows and saved.
     """
-    data = training_frame(spark, folder).select(
-        "label", letter_tokens("tweet").alias("tokens"), fold_column(folds).alias("fold"))
+    data = stratified_folds(training_frame(spark, folder).select("id", "label", letter_tokens("tweet").alias("tokens")),
+                            "label", folds).select("label", "tokens", "fold")
     pipe = tfidf_forest_pipeline("tokens", 1.0, GRID_TREES[0], GRID_DEPTHS[0], FOREST_SEED)
     cv_stage, _, _, forest = pipe.getStages()
     settings = [(t, d, m) for t in GRID_TREES for d in GRID_DEPTHS for m in GRID_MAX_DF]

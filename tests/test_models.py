@@ -78,3 +78,14 @@ def test_held_out_accuracy_beats_the_majority_class(spark, medium):
     rf = sentiment.forest_scores(forest_pipeline(labels_by_frequency(train), seed=7).fit(train), test)
     assert accuracy(lr, "prediction") > majority + 0.05
     assert accuracy(rf, "predicted_label") > majority + 0.03
+
+
+def test_folds_are_stratified(spark, small):
+    data = sentiment.training_frame(spark, small).select("id", "label", "tweet")
+    folded = sentiment.stratified_folds(data, "label", 3)
+    assert folded.count() == data.count()
+    counts = {}
+    for r in folded.groupBy("label", "fold").count().collect():
+        counts.setdefault(r.label, []).append(r["count"])
+    for per_fold in counts.values():
+        assert len(per_fold) == 3 and max(per_fold) - min(per_fold) <= 1
