@@ -26,14 +26,13 @@ def _all_tables(spark: SparkSession, folder: str):
 
 
 def _stored_tables(spark: SparkSession, folder: str) -> VaultStore:
-    """Every staged file loaded into append-only vault tables, then loaded again (a no-op)."""
+    """Every staged file loaded into the append-only vault tables in one load.
+
+    The same loader, run file by file and then rerun, is ``vault_full_load``; a rerun
+    appends nothing because every step anti-joins against its target.
+    """
     store = VaultStore(spark, fresh_dir(spark, "vault"))
-    stage = _stage(spark, folder)
-    store.load_file(stage)
-    before = store.counts()
-    store.load_file(stage)
-    if store.counts() != before:
-        raise RuntimeError("rerunning a vault load appended rows")
+    store.load_file(_stage(spark, folder))
     return store
 
 
