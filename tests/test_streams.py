@@ -44,3 +44,27 @@ def test_window_counts_within_late_row_bounds(spark, odd, tmp_path):
     import datetime as dt
     closed = {k for k in upper if k[0] + dt.timedelta(minutes=1) <= max_t - dt.timedelta(minutes=10)}
     assert set(got) <= closed
+
+
+def test_late_rows_join_open_windows_and_are_dropped_after_emission(spark, tmp_path):
+    # Made-up edits in three files, read one file per micro-batch.
+    import datetime as dt
+    from riverbed.streaming.runner import append_to_parquet
+    schema = "createdat long, channel string"
+    base = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    minute = 60_000
+    src = str(tmp_path / "src")
+    files = [
+        [(base + i * minute, "#de") for i in range(30)],                         # watermark -> minute 19
+        [(base + 1_000, "#de"), (base + 31 * minute, "#de"), (base + 45 * minute, "#fr")],
+        [(base + 2_000, "#de")],                                                 # window 0 already emitted
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out = str(tmp_path / "out")
+    append_to_parquet(edits.windowed_channel_counts(stream), out, str(tmp_path / "ckpt"))
+    got = {(int(r.window_start.timestamp() * 1000), r.channel): r.edits for r in spark.read.parquet(out).collect()}
+    assert got[(base, "#de")] == 2               # late, but its window was still open: counted
+    assert sorted(got) == [(base + i * minute, "#de") for i in range(30)] + [(base + 31 * minute, "#de")]
+    assert all(n == 1 for k, n in got.items() if k != (base, "#de"))   # the row after emission was dropped
