@@ -7,6 +7,7 @@ from riverbed.functions.keys import hash_key
 from riverbed.operators.vault import (BP_PPR, BUSINESS_KEY, PLAN_FACT, VaultStore, audit, current_view, hub_from,
                                       monthly_mart, multi_satellite_view, new_ledger_rows, ods_rows,
                                       versions_vs_newest)
+from riverbed.operators.tables import spread_by_partition
 from riverbed.sources.files import read_table
 from riverbed.workspace import fresh_dir
 
@@ -151,7 +152,7 @@ def stage_calendar_tiers(spark: SparkSession, folder: str, as_of=None, months: i
         as_of = stage.agg(F.max("business_dt")).first()[0]
     tiered = calendar_tiers(stage, as_of, months, years)
     out = out_path or fresh_dir(spark, "stage-tiers")
-    tiered.repartition("partition_start").write.mode("errorifexists").partitionBy("partition_start").parquet(out)
+    spread_by_partition(tiered, ["partition_start"]).write.mode("errorifexists").partitionBy("partition_start").parquet(out)
     back = spark.read.parquet(out)
     return back.groupBy("dt", "tier", "partition_start").agg(F.count(F.lit(1)).alias("rows")).select(
         "dt", "tier", "partition_start", "rows")

@@ -106,3 +106,20 @@ def test_history_positions_with_a_hot_purchaser(spark):
     bad = near.join(lead, (near["purchaser"] == lead["purchaser"]) & (near[POS] == lead["rn"])).filter(
         ~F.col("quantity@1").eqNullSafe(F.col("l"))).count()
     assert bad == 0
+
+
+def test_spread_by_partition_sizes_writers_per_value(spark):
+    from riverbed.operators.tables import spread_by_partition
+    # Made-up rows: value "hot" holds 1000 rows, "cold" 10, and a null value 5.
+    rows = [("hot", i) for i in range(1000)] + [("cold", i) for i in range(10)] + [(None, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "p string, i int")
+    # Tiny test data would otherwise be coalesced by AQE into a single task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = spread_by_partition(df, ["p"], rows_per_writer=300).withColumn("task", F.spark_partition_id())
+        tasks = {r.p: r.n for r in spread.groupBy("p").agg(F.count_distinct("task").alias("n")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks["cold"] == 1 and tasks[None] == 1
+    assert 2 <= tasks["hot"] <= 4
+    assert multiset(spread.select("p", "i")) == multiset(df)
