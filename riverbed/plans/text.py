@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens, space_tokens, whitespace_tokens
+from riverbed.operators.sentiment import NUM_FEATURES, binary_label
 from riverbed.sources.files import parse_json_lines, read_table
 from riverbed.streaming.runner import complete_mode_writer, foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
-#: Source code of the positive class in the corpus.
-POSITIVE_CODE = 4
-
-#: Number of hashed term buckets of the sentiment features.
-NUM_FEATURES = 1000
-
 WINE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("country", T.StringType()),
     T.StructField("points", T.IntegerType()), T.StructField("price", T.DoubleType()),
@@ -41,11 +36,6 @@ def corpus(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tweet_corpus")
 
 
-def binary_label(target_col: str = "target", positive: int = POSITIVE_CODE):
-    """1 for the positive source code, 0 for anything else (null included)."""
-    return F.when(F.col(target_col) == positive, 1).otherwise(0).cast("int")
-
-
 def label_binarize_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per binary label and their share of the corpus."""
     counts = corpus(spark, folder).groupBy(binary_label().alias("label")).agg(F.count(F.lit(1)).alias("rows"))
