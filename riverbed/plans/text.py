@@ -237,3 +237,10 @@ where (tid is null or tid in ('NULL', 'BIGINT', 'UBIGINT'))
   and (tpo is null or tpo = 'NULL' or (tpo in ('BIGINT', 'UBIGINT') and try_cast(j->>'points' as int) is not null))
   and (tpr is null or tpr in ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
 """
+
+CORPUS_STEM_SQL = """
+select id, list_transform(
+    list_filter(string_split_regex(lower(regexp_replace(tweet, '[^A-Za-z]', ' ', 'g')), ' +'), lambda t: length(t) >= 4),
+    lambda t: case when suffix(t, 'ingly') and length(t) - 5 >= 3 then left(t, length(t) - 5) when suffix(t, 'edly') and length(t) - 4 >= 3 then left(t, length(t) - 4) when suffix(t, 'ing') and length(t) - 3 >= 3 then left(t, length(t) - 3) when suffix(t, 'ed') and length(t) - 2 >= 3 then left(t, length(t) - 2) when suffix(t, 'ly') and length(t) - 2 >= 3 then left(t, length(t) - 2) when suffix(t, 'es') and length(t) - 2 >= 3 then left(t, length(t) - 2) when suffix(t, 's') and length(t) - 1 >= 3 then left(t, length(t) - 1) else t end) as tokens
+from tweet_corpus
+"""
