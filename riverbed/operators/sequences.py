@@ -36,8 +36,9 @@ def number_rows(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[s
     cuts the lineage, so a lost executor does not force the range shuffle to rerun.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    # Without an explicit count AQE sizes the range partitions from the data.
+    ranged = df.repartitionByRange(partitions, key, *order) if partitions else df.repartitionByRange(key, *order)
+    laid = ranged.sortWithinPartitions(key, *order)
     path = fresh_dir(spark, "sequence")
     laid.withColumn(PID, F.spark_partition_id()).withColumn(MID, F.monotonically_increasing_id()) \
         .write.mode("errorifexists").parquet(path)
