@@ -16,6 +16,7 @@ def D(x):
 
 
 def stage(spark):
+    # Made-up staged plan/fact rows covering repeats, conflicts, A-B-A versions and key case.
     d1, d2, d3 = dt.date(2025, 9, 5), dt.date(2025, 9, 12), dt.date(2025, 9, 19)
     day = dt.date(2025, 9, 1)
     rows = [
