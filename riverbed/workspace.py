@@ -18,7 +18,18 @@ def _configured_root(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return (spark.sparkContext.master or "").startswith("local")
+    except Exception:
+        return (spark.conf.get("spark.master", "") or "").startswith("local")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,8 +41,7 @@ def shared_root(spark: SparkSession) -> str:
     root = _configured_root(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="riverbed-")
     spark.sparkContext.setCheckpointDir(root)
