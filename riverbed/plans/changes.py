@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.changes import (CHANGE_COLUMNS, STATE_COLUMNS, apply_changes, change_state, live_rows,
                                         newest_state, parse_changes, snapshot_state)
 from riverbed.sources.files import read_table
-from riverbed.streaming.runner import append_to_parquet, foreach_batch, table_stream
+from riverbed.streaming.runner import foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
 #: Redeliveries arrive close to the original; duplicate keys are remembered this long.
@@ -41,41 +41,81 @@ def cdc_change_parse(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(f"{out}/changes").select(*CHANGE_COLUMNS)
 
 
+def _missing(e: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e)
+
+
 class SnapshotLog:
-    """A keyed snapshot kept as an append-only log of state rows plus a read-time view.
-
-    The initial snapshot is written once at log position 0. Each micro-batch appends its
-    parsed change rows (delete markers included) through Spark's exactly-once file sink,
-    so a trigger costs work in proportion to its own changes, never to the table. The
-    current table is the newest row per id by (lsn, partition, offset) with delete
-    markers dropped: an aggregate with map-side combining. Appending a redelivered or
-    retried change again leaves that view unchanged.
+    """A keyed snapshot kept as a base of state rows plus per-batch change rows.
+
+    The initial snapshot is the first base (log position 0). Each micro-batch writes its
+    parsed change rows, delete markers included, to ``changes/batch=<id>`` (overwritten
+    on a retry, so a batch lands once), so a trigger costs work in proportion to its own
+    changes. The current table is the newest row per id by (lsn, partition, offset) over
+    the newest base and the batches after it, delete markers dropped. ``compact`` folds
+    all batches so far into a new base and records it; readers switch when the record is
+    written and skip the folded batches by partition pruning.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
         self.spark, self.root = spark, root.rstrip("/")
-        self.base = f"{self.root}/snapshot"
         self.changes = f"{self.root}/changes"
+        if self._bases() == []:
+            snapshot_state(initial).write.mode("overwrite").parquet(f"{self.root}/base/upto=-1")
+            self._record_base(-1)
+
+    def _bases(self) -> list[int]:
         try:
-            spark.read.parquet(self.base)
+            return sorted(r[0] for r in self.spark.read.parquet(f"{self.root}/bases").collect())
         except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-            snapshot_state(initial).write.mode("errorifexists").parquet(self.base)
+            if _missing(e):
+                return []
+            raise
+
+    def _record_base(self, upto: int) -> None:
+        self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.root}/bases")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changes, _ = parse_changes(batch)
+        change_state(changes).select(*STATE_COLUMNS).write.mode("overwrite").parquet(
+            f"{self.changes}/batch={batch_id}")
 
     def append_stream(self, messages: DataFrame, checkpoint: str) -> None:
-        """Append the state rows of a change-message stream (restartable on ``checkpoint``)."""
-        changes, _ = parse_changes(dedupe_redeliveries(messages))
-        append_to_parquet(change_state(changes).select(*STATE_COLUMNS), self.changes, checkpoint)
+        """Write the state rows of a change-message stream per micro-batch (restartable)."""
+        foreach_batch(dedupe_redeliveries(messages), self.write_batch, checkpoint=checkpoint)
+
+    def _log(self) -> tuple[DataFrame, int]:
+        upto = self._bases()[-1]
+        log = self.spark.read.parquet(f"{self.root}/base/upto={upto}").select(*STATE_COLUMNS)
+        try:
+            later = self.spark.read.parquet(self.changes).filter(F.col("batch") > upto)
+            log = log.unionByName(later.select(*STATE_COLUMNS))
+        except Exception as e:
+            if not _missing(e):
+                raise
+        return log, upto
 
     def state(self) -> DataFrame:
-        log = self.spark.read.parquet(self.base).select(*STATE_COLUMNS)
+        return newest_state(self._log()[0])
+
+    def compact(self) -> int:
+        """Fold every batch written so far into a new base; returns the last folded batch id."""
         try:
-            log = log.unionByName(self.spark.read.parquet(self.changes).select(*STATE_COLUMNS))
+            last = self.spark.read.parquet(self.changes).agg(F.max("batch")).first()[0]
         except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            if not _missing(e):
                 raise
-        return newest_state(log)
+            last = None
+        upto = self._bases()[-1]
+        if last is None or last <= upto:
+            return upto
+        log, _ = self._log()
+        folded = newest_state(log.unionByName(self.spark.read.parquet(self.changes)
+                                              .filter((F.col("batch") > upto) & (F.col("batch") <= last))
+                                              .select(*STATE_COLUMNS)))
+        folded.write.mode("overwrite").parquet(f"{self.root}/base/upto={last}")
+        self._record_base(last)
+        return last
 
     def live(self) -> DataFrame:
         return live_rows(self.state())

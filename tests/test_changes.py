@@ -87,10 +87,18 @@ def test_streamed_log_in_chunks_equals_one_batch_and_survives_restart(spark, tmp
     # A second log on the same folder keeps the stored snapshot and changes.
     again = SnapshotLog(spark, root, snapshot(spark))
     assert {(r.id, r.first_name, r.last_lsn) for r in again.live().collect()} == expected_live()
-    # Changes delivered again (as by a retried batch) leave the view unchanged.
-    stream = spark.readStream.schema(schema).parquet(src)
-    again.append_stream(stream, str(tmp_path / "fresh-checkpoint"))
+    # Folding the batches into a new base keeps the table; later batches still apply.
+    again.compact()
     assert {(r.id, r.first_name, r.last_lsn) for r in again.live().collect()} == expected_live()
+    late = [("t", 2, 1, msgs[0].timestamp, None, envelope("u", 70, before=person(2, "y"), after=person(2, "z")))]
+    spark.createDataFrame(late, schema).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    again.append_stream(stream, f"{root}/checkpoint")
+    want = (expected_live() - {(2, "y", 0)}) | {(2, "z", 70)}
+    assert {(r.id, r.first_name, r.last_lsn) for r in again.live().collect()} == want
+    # Changes delivered again (as by a retried batch) leave the table unchanged.
+    again.write_batch(spark.createDataFrame(msgs, schema), 0)
+    assert {(r.id, r.first_name, r.last_lsn) for r in again.live().collect()} == want
 
 
 def test_upsert_last_write_wins_and_keeps_store_columns(spark):
