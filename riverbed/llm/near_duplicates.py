@@ -37,6 +37,8 @@ SEGMENTS = 64
 FREQUENT = 4
 #: Frequent tokens of a prefix that are indexed in pairs; with more, singly.
 PAIRED = 8
+#: Text that a task turns into shingles at once; they take twenty times the memory.
+SLICE_BYTES = 5 << 20
 INDEX_ROW = {"key": "long", "leads": "boolean", "rare": "boolean", "size": "long", "frequent": "long"}
 
 
@@ -75,7 +77,7 @@ def shingle_sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, n_shingles`` for each text, and at the end the task's token counters in segments."""
     counters, kind = np.zeros(SLOTS, np.uint32), None
-    for part in (p for b in batches for p in slices(b, "text")):
+    for part in (p for b in batches for p in slices(b, "text", SLICE_BYTES)):
         sets = list(shingle_sets(part))
         counters += np.bincount((np.concatenate(sets) & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS).astype(np.uint32)
         kind, empty = part.column("doc_id").type, pa.nulls(len(part), pa.int32())
@@ -136,7 +138,7 @@ def key_rows(model, shared=None) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     """The index as rows of ``INDEX_ROW``, or only its keys that are in a bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, frequent = model.value
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", SLICE_BYTES)):
             sets = list(shingle_sets(part))
             found = [prefix_keys(s, classes, frequent) for s in sets]
             owner = np.repeat(np.arange(len(part)), [len(f.keys) for f in found])
@@ -161,7 +163,7 @@ def sets_of(marks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = batch.filter(pa.array(marked_rows(np.asarray(batch.column("mark")), marks.value)))
-            for part in slices(chosen, "text"):
+            for part in slices(chosen, "text", SLICE_BYTES):
                 tokens = pa.array([t.view(np.int64) for t in shingle_sets(part)], pa.list_(pa.int64()))
                 yield pa.record_batch([part.column("doc_id"), tokens], ["doc_id", "tokens"])
 

@@ -20,13 +20,13 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts take about ``SLICE_BYTES`` each; a longer text comes alone."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts take about ``size`` bytes each; a longer text comes alone."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64))
     start = 0
     while start < len(sizes):
         before = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES)))
+        stop = max(start + 1, int(np.searchsorted(sizes, before + size)))
         yield batch.slice(start, stop - start)
         start = stop
 
