@@ -104,12 +104,16 @@ class PlusOneIdf(Estimator):
         return PlusOneIdf(self.input_col, self.output_col)
 
 
+#: The largest vocabulary that the vectorizer takes, so that frequency alone drops no term.
+ALL_TERMS = (1 << 31) - 1
+
+
 def tfidf_forest_pipeline(tokens_col: str, max_df: float, num_trees: int, max_depth: int, seed: int) -> Pipeline:
     """Clean tokens -> counts (dropping terms above ``max_df``) -> TF-IDF (+1) -> L2 -> forest.
 
     ``CountVectorizer(maxDF=1.0)`` would mean one document, so 1.0 leaves the bound unset.
     """
-    cv = CountVectorizer(inputCol=tokens_col, outputCol="tf")
+    cv = CountVectorizer(inputCol=tokens_col, outputCol="tf", vocabSize=ALL_TERMS)
     if max_df < 1.0:
         cv.setMaxDF(max_df)
     return Pipeline(stages=[

@@ -123,13 +123,20 @@ class Satellite:
 
     def new_rows(self, ods_batch: DataFrame, sat: DataFrame | None, newest_only: bool = False) -> DataFrame:
         """Versions whose (hub key, hashdiff) the satellite lacks: against all history, or
-        only against each (key, dt)'s newest version when ``newest_only``."""
+        only against each (key, dt)'s newest version stored by the same file or an earlier one
+        when ``newest_only``, so that loading an old file again adds nothing."""
         rows = self.rows(ods_batch)
         if sat is None:
             return rows
         if newest_only:
-            sat = newest_versions(sat, self.measures).select("hk_plant_product_id", "dt", "hashdiff")
-            new = rows.join(sat, ["hk_plant_product_id", "dt", "hashdiff"], "left_anti")
+            stored = sat.select("hk_plant_product_id", "dt", F.struct("file_id", "load_ts", F.col("hashdiff").alias("stored_diff")).alias("v"))
+            per_file = rows.select("hk_plant_product_id", "dt", "file_id").distinct()
+            newest = (per_file.join(stored, ["hk_plant_product_id", "dt"]).filter(F.col("v.file_id") <= F.col("file_id"))
+                      .groupBy("hk_plant_product_id", "dt", "file_id").agg(F.max("v.file_id").alias("newest_file")))
+            same = (newest.join(stored.select("hk_plant_product_id", "dt", F.col("v.file_id").alias("newest_file"),
+                                              F.col("v.stored_diff").alias("hashdiff")), ["hk_plant_product_id", "dt", "newest_file"])
+                    .select("hk_plant_product_id", "dt", "file_id", "hashdiff"))
+            new = rows.join(same, ["hk_plant_product_id", "dt", "file_id", "hashdiff"], "left_anti")
         else:
             new = rows.join(sat.select("hk_plant_product_id", "hashdiff"), ["hk_plant_product_id", "hashdiff"], "left_anti")
         return new.select(*rows.columns)

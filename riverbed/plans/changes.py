@@ -10,35 +10,32 @@ from riverbed.sources.files import read_table
 from riverbed.streaming.runner import foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
-#: Redeliveries arrive close to the original; duplicate keys are remembered this long.
-REDELIVERY_HORIZON = "1 hour"
-
 
 def _change_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table_stream(spark, folder, "cdc_messages", max_files_per_trigger=1)
 
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); on a stream the remembered keys expire
-    after the redelivery horizon, so the state stays bounded."""
-    if messages.isStreaming:
-        return (messages.withWatermark("timestamp", REDELIVERY_HORIZON)
-                .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    """One row per (topic, partition, offset), however far apart the copies arrived."""
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
 def cdc_change_parse(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Change messages read as a stream, parsed with the declared envelope; undecodable
-    values land in a quarantine folder beside the output."""
+    values land in a quarantine folder beside the output.
+
+    The checkpoint lies with the output, so a later call adds what is new. Redelivered
+    messages are removed when the output is read.
+    """
     out = out or fresh_dir(spark, "cdc-changes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changes, quarantine = parse_changes(batch)
-        changes.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+        changes.select("topic", *CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
-    foreach_batch(dedupe_redeliveries(_change_stream(spark, folder)), write)
-    return spark.read.parquet(f"{out}/changes").select(*CHANGE_COLUMNS)
+    foreach_batch(_change_stream(spark, folder), write, checkpoint=f"{out}/checkpoint")
+    return dedupe_redeliveries(spark.read.parquet(f"{out}/changes")).select(*CHANGE_COLUMNS)
 
 
 def _missing(e: Exception) -> bool:
@@ -81,8 +78,11 @@ class SnapshotLog:
             f"{self.changes}/batch={batch_id}")
 
     def append_stream(self, messages: DataFrame, checkpoint: str) -> None:
-        """Write the state rows of a change-message stream per micro-batch (restartable)."""
-        foreach_batch(dedupe_redeliveries(messages), self.write_batch, checkpoint=checkpoint)
+        """Write the state rows of a change-message stream per micro-batch (restartable).
+
+        A redelivered message repeats a state row, which the newest row per id absorbs.
+        """
+        foreach_batch(messages, self.write_batch, checkpoint=checkpoint)
 
     def _log(self) -> tuple[DataFrame, int]:
         upto = self._bases()[-1]

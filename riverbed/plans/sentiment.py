@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens
 from riverbed.operators.sequences import MID, PID, POS, number_rows
-from riverbed.operators.sentiment import (binary_label, class_probability, featurizer_stages, classifier_stages,
+from riverbed.operators.sentiment import (ALL_TERMS, binary_label, class_probability, featurizer_stages, classifier_stages,
                                           fitted_labels, forest_pipeline, labels_by_frequency, logistic_pipeline, positive_flag,
                                           PlusOneIdf, tfidf_forest_pipeline)
 from riverbed.sources.files import read_table
@@ -198,19 +198,23 @@ def parse_tweet_time(raw):
     return F.try_to_timestamp(text, F.lit("MMM dd HH:mm:ss yyyy XXX"))
 
 
-def window_counts_stream(spark: SparkSession, source_dir: str, model_path: str, out: str,
-                         size: str = "10 seconds", delay: str = "1 second") -> DataFrame:
-    """Scored texts per tumbling event-time window and flag, emitted once each window
-    closes under the watermark (append mode, exactly-once file sink)."""
+def window_counts_stream(spark: SparkSession, source_dir: str, model_path: str, out: str, checkpoint: str,
+                         size: str = "10 seconds", slide: str = "10 seconds", delay: str = "1 second") -> DataFrame:
+    """Scored texts per event-time window and flag, emitted once each window closes under
+    the watermark (append mode, exactly-once file sink).
+
+    All files that are new since the last call with this checkpoint are one micro-batch, so
+    rows written together are never late against each other, however many files hold them.
+    """
     model = PipelineModel.load(model_path)
-    stream = spark.readStream.schema(STREAM_TWEET_SCHEMA).option("maxFilesPerTrigger", 1).json(source_dir)
+    stream = spark.readStream.schema(STREAM_TWEET_SCHEMA).json(source_dir)
     timed = probability_columns(model, stream.withColumn("event_time", parse_tweet_time("raw_timestamp"))) \
         .filter(F.col("event_time").isNotNull())
     counts = (timed.withWatermark("event_time", delay)
-              .groupBy(F.window("event_time", size), "is_positive").agg(F.count(F.lit(1)).alias("texts"))
+              .groupBy(F.window("event_time", size, slide), "is_positive").agg(F.count(F.lit(1)).alias("texts"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "is_positive", "texts"))
-    append_to_parquet(counts, out, fresh_dir(spark, "ckpt"))
+    append_to_parquet(counts, out, checkpoint)
     return spark.read.parquet(out)
 
 
@@ -255,9 +259,9 @@ class LinearTextModel:
 def fit_linear_text_model(train: DataFrame, tokens_col: str = "tokens") -> LinearTextModel:
     """Fit TF-IDF (+1) and a logistic regression with Spark, then export the parameters.
 
-    The exported arrays are bounded by the vocabulary size (CountVectorizer's cap).
+    The exported arrays are as long as the vocabulary, which has every term.
     """
-    pipe = Pipeline(stages=[CountVectorizer(inputCol=tokens_col, outputCol="tf"),
+    pipe = Pipeline(stages=[CountVectorizer(inputCol=tokens_col, outputCol="tf", vocabSize=ALL_TERMS),
                             PlusOneIdf(inputCol="tf", outputCol="tfidf"),
                             Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
                             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])

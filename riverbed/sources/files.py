@@ -23,6 +23,10 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+#: What a JSON value must be to fill a field of a type.
+JSON_KINDS = {T.StringType: "STRING", T.LongType: "BIGINT", T.IntegerType: "BIGINT", T.DoubleType: "BIGINT|DECIMAL|DOUBLE"}
+
+
 def parse_json_lines(lines: DataFrame, schema: T.StructType, value_col: str = "value",
                      keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed records and a quarantine from a column of JSON-lines text.
@@ -30,16 +34,24 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, value_col: str = "v
     A line yields a record when it is a JSON object whose declared fields, where present,
     have their declared types; absent or null fields are null and other keys are ignored.
     Everything else (blank, truncated, a field of the wrong type) goes to the quarantine
-    with the raw line. ``from_json`` in PERMISSIVE mode nulls the whole record on any
-    type error and fills ``_corrupt_record``, which separates the two outputs in one pass.
+    with the raw line. ``from_json`` alone would take single quotes, text after the object
+    and some values of other types, so the line is also parsed as a variant, whose types decide.
     """
     corrupt = "_corrupt_record"
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
     parsed = lines.select(
         *keep, F.col(value_col).alias("__raw"),
         F.from_json(F.col(value_col), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}).alias("__rec"),
+        # In brackets, anything after the object makes the line invalid.
+        F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]"))).alias("__json"),
     )
-    bad = F.col("__rec").isNull() | F.col(f"__rec.{corrupt}").isNotNull()
+    one_object = F.coalesce(F.schema_of_variant("__json").rlike("^ARRAY<OBJECT"), F.lit(False)) & F.try_variant_get(
+        "__json", "$[1]", "variant").isNull()
+    bad = F.col("__rec").isNull() | F.col(f"__rec.{corrupt}").isNotNull() | ~one_object
+    for field in schema.fields:
+        if type(field.dataType) in JSON_KINDS:
+            kind = F.schema_of_variant(F.try_variant_get("__json", f"$[0]['{field.name}']", "variant"))
+            bad = bad | ~F.coalesce(kind.rlike(f"^(VOID|{JSON_KINDS[type(field.dataType)]})"), F.lit(True))
     good = parsed.filter(~bad).select(*keep, *[F.col(f"__rec.{f.name}").alias(f.name) for f in schema.fields])
     quarantine = parsed.filter(bad).select(*keep, F.col("__raw").alias("raw_line"))
     return good, quarantine
@@ -82,7 +94,8 @@ def csv_schema_scan(spark: SparkSession, path: str, schema: T.StructType, sep: s
     names = [f"f{i}" for i in range(len(schema.fields))]
     as_text = ", ".join(f"`{n}` string" for n in names)
     opts = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "nullValue": "\u0000"}  # else a quoted empty text would be null too
     outside_quotes = re.escape(sep) + '(?=(?:[^"]*"[^"]*")*[^"]*$)'
     lines = spark.read.text(path).select(
         F.col("value").alias("raw_line"), F.from_csv(F.col("value"), as_text, opts).alias("p"),

@@ -20,14 +20,15 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet table ``<folder>/<name>.parquet`` as a file stream.
 
+    The table may be a single file or a folder of part files; as a glob, the path takes both.
     Without a declared schema the table's own schema is taken from its footer (no data pass).
     """
     if schema is None:
         schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.[p]arquet")
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
