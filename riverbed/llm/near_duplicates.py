@@ -182,20 +182,18 @@ def bitmap_of(keys: DataFrame, bits: int = 1 << 25) -> bytes:
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``a, b, linked, distance`` for pairs with their whole sets."""
+    """``a, b`` for the pairs whose whole sets are similar enough."""
     for batch in batches:
-        linked, distance = [], []
+        linked = []
         for x, y in zip(batch.column("x"), batch.column("y")):
             x, y = np.asarray(x.values), np.asarray(y.values)
             both = len(np.intersect1d(x, y, assume_unique=True))
             linked.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
-            distance.append(1 - both / (len(x) + len(y) - both))
-        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(distance, pa.float64())],
-                              ["a", "b", "linked", "distance"])
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` with ``linked`` and their Jaccard ``distance``, by the sets of their whole texts.
+    """Those of the pairs ``a, b`` that are similar enough, by the sets of their whole texts.
 
     Texts outside all pairs are passed over where they are read, by a bitmap of fixed size;
     what it lets through by chance finds no pair.
@@ -208,7 +206,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         sets_of(marks), f"doc_id {kind}, tokens array<long>"), "sets")
     x, y = (sets.select(F.col("doc_id").alias(i), F.col("tokens").alias(t)) for i, t in (("a", "x"), ("b", "y")))
     return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
-        compare, f"a {kind}, b {kind}, linked boolean, distance double"), "verified")
+        compare, f"a {kind}, b {kind}"), "verified")
 
 
 def similar_size(a: Column, b: Column) -> Column:
@@ -246,8 +244,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     index = stored(texts.mapInArrow(key_rows(model, marks), row).join(shared, "key"), "index")
 
     stars = verified(star_pairs(index), texts)
-    rest = verified(pairs_between(index, stars, connected_components(stars.where("linked"))), texts)
-    groups = connected_components(stars.union(rest).where("linked")).withColumnRenamed("node", "_node")
+    rest = verified(pairs_between(index, connected_components(stars)), texts)
+    groups = connected_components(stars.union(rest)).withColumnRenamed("node", "_node")
     return counted.where("segment IS NULL").join(groups, F.col("doc_id") == F.col("_node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
@@ -262,25 +260,22 @@ def star_pairs(index: DataFrame) -> DataFrame:
         F.max_by("hub.doc_id", F.struct("count", "hub.doc_id")).alias("b"))
 
 
-def pairs_between(index: DataFrame, stars: DataFrame, groups: DataFrame) -> DataFrame:
+def pairs_between(index: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs of documents in different groups that may be linked: ``a, b``.
 
     Frequent tokens bring two sets together only if both prefixes hold enough of them to make
-    a link; otherwise a link needs a rare key too. Distances obey the triangle inequality, so two documents
-    are too far apart if their distances to the same third one differ by more than a link allows.
+    a link; otherwise a link needs a rare key too.
     """
-    hubs = stars.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), "distance")
-    known = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(hubs, "doc_id", "left")
-             .withColumn("group", F.coalesce("component", "doc_id")))
+    known = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
     mixed = known.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
-    columns = ("doc_id", "size", "frequent", "group", "leads", "hub", "distance")
+    columns = ("doc_id", "size", "frequent", "group", "leads", "rare")
     known = known.join(mixed, "key")
-    x, y = (known.select("key", "rare", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
+    x, y = (known.select("key", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
     needed, frequent = common_needed(F.col("size_a"), F.col("size_b")), F.least("frequent_a", "frequent_b")
-    apart = (F.col("hub_a") == F.col("hub_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - SIMILARITY / 100 + 1e-9)
-    pairs = x.join(y.drop("rare"), "key").where(
+    pairs = x.join(y, "key").where(
         (F.col("group_a") != F.col("group_b")) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("leads_a") | F.col("leads_b"))
-        & similar_size(F.col("size_a"), F.col("size_b")) & (F.col("rare") | (frequent >= needed)) & ~F.coalesce(apart, F.lit(False)))
+        & similar_size(F.col("size_a"), F.col("size_b")) & (F.col("rare_a") | (frequent >= needed)))
     uncounted = F.when((frequent < needed) | (F.greatest("frequent_a", "frequent_b") <= PAIRED), frequent).otherwise(0)
     pairs = pairs.groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), needed.alias("needed"), uncounted.alias("uncounted")).count()
     return pairs.where("count >= needed - uncounted").select("a", "b")
