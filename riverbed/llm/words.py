@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 24 << 20
+#: Text that a task works on at once.
+SLICE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
