@@ -266,16 +266,17 @@ def pairs_between(index: DataFrame, groups: DataFrame) -> DataFrame:
     Frequent tokens bring two sets together only if both prefixes hold enough of them to make
     a link; otherwise a link needs a rare key too.
     """
-    known = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
+    known = stored(index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                   .withColumn("group", F.coalesce("component", "doc_id")).drop("component"), "grouped_index")
     mixed = known.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
     columns = ("doc_id", "size", "frequent", "group", "leads", "rare")
     known = known.join(mixed, "key")
+    # A key is rare in both sets or in neither. Both sides read the same columns, so Spark shuffles them once.
     x, y = (known.select("key", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
     needed, frequent = common_needed(F.col("size_a"), F.col("size_b")), F.least("frequent_a", "frequent_b")
     pairs = x.join(y, "key").where(
         (F.col("group_a") != F.col("group_b")) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("leads_a") | F.col("leads_b"))
-        & similar_size(F.col("size_a"), F.col("size_b")) & (F.col("rare_a") | (frequent >= needed)))
+        & similar_size(F.col("size_a"), F.col("size_b")) & (F.col("rare_a") | F.col("rare_b") | (frequent >= needed)))
     uncounted = F.when((frequent < needed) | (F.greatest("frequent_a", "frequent_b") <= PAIRED), frequent).otherwise(0)
     pairs = pairs.groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), needed.alias("needed"), uncounted.alias("uncounted")).count()
     return pairs.where("count >= needed - uncounted").select("a", "b")
