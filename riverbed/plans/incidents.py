@@ -6,7 +6,7 @@ file paths) and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.incidents import CODE_LIST_MAX_ROWS, crime_types, district_profile
@@ -210,3 +210,44 @@ select tot.district, tot.crimes_total::bigint as crimes_total, mon.crimes_monthl
 from tot join mon on tot.district is not distinct from mon.district
          join fr on tot.district is not distinct from fr.district
 """
+
+
+def incident_late_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per district and month of occurrence, with those reported long after others of their time.
+
+    An incident is late if one that occurred at least 30 days after it had arrived before it. The
+    latest occurrence so far runs within each day of arrival and over one row per day.
+    """
+    listed = read_table(spark, folder, "incidents").select("incident_number", "district", "occurred_on_date")
+    occurred = listed.groupBy("incident_number").agg(F.min("occurred_on_date").alias("occurred"), F.collect_set("district").alias("named"),
+                                                     F.bool_or(F.col("district").isNull()).alias("unnamed"))
+    first = read_table(spark, folder, "incident_reports").groupBy("incident_number").agg(
+        F.min(F.struct("received_at", "report_id")).alias("report"))
+    known = occurred.join(first, "incident_number", "left").withColumns({
+        "arrived": F.col("report.received_at"), "day": F.to_date("report.received_at")})
+    dated = F.when(F.col("occurred") <= F.col("arrived"), F.col("occurred"))
+    days = known.where("day IS NOT NULL").groupBy("day").agg(F.max(dated).alias("latest"))
+    days = days.select("day", F.max("latest").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("latest_before"))
+    earlier = Window.partitionBy("day").orderBy("report").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max(dated).over(earlier), "latest_before")
+    late = F.coalesce(F.col("arrived").isNotNull() & (latest >= F.col("occurred") + F.expr("interval 30 days")), F.lit(False))
+    judged = known.join(days, "day", "left").withColumn("late", late)
+    districts = F.when(F.col("unnamed"), F.concat("named", F.array(F.lit(None).cast("string")))).otherwise(F.col("named"))
+    return judged.select(F.explode(districts).alias("district"), "occurred", "arrived", "late").groupBy(
+        "district", F.year("occurred").alias("year"), F.month("occurred").alias("month")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if("late").alias("late"),
+        F.max(F.when(F.col("late"), F.expr("extract(DAY FROM arrived - occurred)"))).cast("bigint").alias("longest_delay_days"))
+
+
+INCIDENT_LATE_REPORTS_SQL = """
+with i as (select incident_number, min(occurred_on_date) as occurred from incidents group by incident_number),
+r as (select incident_number, received_at, report_id from incident_reports
+      qualify row_number() over (partition by incident_number order by received_at, report_id) = 1),
+k as (select i.*, r.received_at, r.report_id from i left join r using (incident_number)),
+m as (select *, max(case when occurred <= received_at then occurred end)
+        over (order by received_at, report_id rows between unbounded preceding and 1 preceding) as latest from k where received_at is not null),
+j as (select k.*, coalesce(m.latest >= k.occurred + interval 30 day, false) as late from k left join m using (incident_number))
+select d.district, year(j.occurred)::int as year, month(j.occurred)::int as month, count(*) as incidents, count(*) filter (j.late) as late,
+       max(floor((epoch(j.received_at) - epoch(j.occurred)) / 86400)) filter (j.late)::bigint as longest_delay_days
+from (select distinct incident_number, district from incidents) d join j using (incident_number) group by all
+"""

@@ -1,6 +1,6 @@
 """Data Vault jobs over the staged plan/fact files, and checks of the staged rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.keys import hash_key
@@ -253,3 +253,47 @@ l as (select *, lag(hashdiff) over (partition by plant_product_id, dt order by f
 select hk_plant_product_id, plant_product_id, dt, plan, fact, hashdiff, file_id, load_ts from l
 where prev is null or prev <> hashdiff
 """
+
+
+def plan_revisions(history: DataFrame) -> DataFrame:
+    """Monthly plan and fact of each product as known at every business date, with the change of plan.
+
+    A row of the raw history changes the month's totals by its difference to the row before it for
+    the same day; running sums of these differences give the totals at every date. Windows hold
+    at most one row per file and day or month.
+    """
+    versions = Window.partitionBy("plant_product_id", "dt").orderBy("business_dt")
+    steps = {"days": F.lit(1) - F.coalesce(F.lag(F.lit(1)).over(versions), F.lit(0))}
+    for name in ("plan", "fact"):
+        value, known = F.coalesce(name, F.lit(0)), F.col(name).isNotNull().cast("int")
+        steps[name] = value - F.coalesce(F.lag(value).over(versions), F.lit(0))
+        steps[f"{name}_days"] = known - F.coalesce(F.lag(known).over(versions), F.lit(0))
+    moved = history.select("business_dt", "plant_product_id", F.trunc("dt", "month").alias("month"), *[c.alias(n) for n, c in steps.items()])
+    moved = moved.groupBy("plant_product_id", "month", "business_dt").agg(*[F.sum(n).alias(n) for n in steps])
+    # One date for each loaded file.
+    dates = F.array(*[F.lit(r[0]) for r in history.select("business_dt").distinct().collect()]).cast("array<date>")
+    months = moved.groupBy("plant_product_id", "month").agg(F.min("business_dt").alias("first"))
+    grid = months.select("plant_product_id", "month", F.explode(F.filter(dates, lambda at: at >= F.col("first"))).alias("business_dt"))
+    so_far = Window.partitionBy("plant_product_id", "month").orderBy("business_dt")
+    totals = grid.join(moved, ["plant_product_id", "month", "business_dt"], "left").select(
+        "business_dt", "plant_product_id", "month", *[F.sum(n).over(so_far).alias(n) for n in steps])
+    plan, fact = (F.when(F.col(f"{n}_days") > 0, F.col(n)).cast("decimal(28,5)") for n in ("plan", "fact"))
+    return totals.select("business_dt", "plant_product_id", "month", "days", plan.alias("plan"), fact.alias("fact")).withColumn(
+        "plan_change", (F.col("plan") - F.lag("plan").over(so_far)).cast("decimal(28,5)"))
+
+
+def vault_plan_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each product's monthly plan and fact were revised from file to file."""
+    return plan_revisions(vault_ods_load(spark, folder))
+
+
+VAULT_PLAN_REVISIONS_SQL = f"""with {_VAULT_BASE},
+b as (select distinct business_dt as seen_on from ods),
+known as (select b.seen_on, o.* from b join ods o on o.business_dt <= b.seen_on
+          qualify row_number() over (partition by b.seen_on, plant_product_id, dt order by business_dt desc) = 1),
+m as (select seen_on, plant_product_id, date_trunc('month', dt)::date as month, count(*) as days, sum(plan)::decimal(28,5) as plan,
+             sum(fact)::decimal(28,5) as fact from known group by all),
+p as (select seen_on, lag(seen_on) over (order by seen_on) as before from b)
+select m.seen_on as business_dt, m.plant_product_id, m.month, m.days, m.plan, m.fact, (m.plan - q.plan)::decimal(28,5) as plan_change
+from m join p using (seen_on) left join m q on q.seen_on = p.before and q.plant_product_id = m.plant_product_id and q.month = m.month
+"""
