@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import prefix_before
-from riverbed.operators.relational import bounded_broadcast, lower_median, null_safe_join
-
-#: Offence code lists are a few hundred rows; a longer list is joined by shuffle.
-CODE_LIST_MAX_ROWS = 100_000
+from riverbed.operators.relational import lower_median, null_safe_join
 
 
 def crime_types(codes: DataFrame, code_col: str = "code", name_col: str = "name") -> DataFrame:
@@ -56,7 +53,6 @@ def district_profile(incidents: DataFrame, codes: DataFrame, top_types: int = 3,
     types = crime_types(codes)
     if single_type:
         types = one_type_per_code(types)
-    types = bounded_broadcast(types, CODE_LIST_MAX_ROWS)
     joined = facts.join(types, facts.offense_code == types.code, "inner")
 
     cells = joined.groupBy("district", "year", "month", "crime_type").agg(

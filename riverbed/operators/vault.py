@@ -15,15 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.keys import hash_key
-from riverbed.operators.relational import bounded_broadcast
 
 SOURCE = "ERP"
 FILE_NAME = "STG_OPER"
 BUSINESS_KEY = "plant_product_id"
 
-#: Ledgers hold one row per staged file; far below this they are broadcast.
-LEDGER_MAX_ROWS = 1_000_000
-
 STAGE_VALUES = ["plan", "fact", "bp", "ppr"]
 ODS_COLUMNS = ["file_id", "load_ts", "business_dt", "dt", "plant_product_id", "plan", "fact", "bp", "ppr"]
 
@@ -57,7 +53,7 @@ def new_ledger_rows(stage: DataFrame, ledger: DataFrame | None, load_ts: Column
 def tag_with_ledger(stage: DataFrame, ledger: DataFrame) -> DataFrame:
     """Distinct stage rows tagged with the newest ledger entry of their business date."""
     newest = ledger.groupBy("business_dt").agg(F.max(F.struct("file_id", "load_ts")).alias("e"))
-    newest = bounded_broadcast(newest.select("business_dt", "e.file_id", "e.load_ts"), LEDGER_MAX_ROWS)
+    newest = newest.select("business_dt", "e.file_id", "e.load_ts")
     return stage.select("business_dt", "dt", BUSINESS_KEY, *STAGE_VALUES).distinct().join(newest, "business_dt")
 
 
@@ -249,7 +245,7 @@ class VaultStore:
         self.append("quarantine", quarantine)
         batch_dates = stage_file.select("business_dt").distinct()
         ods_batch = self.read("ods").join(
-            bounded_broadcast(ledger.join(batch_dates, "business_dt", "left_semi").select("file_id"), LEDGER_MAX_ROWS),
+            ledger.join(batch_dates, "business_dt", "left_semi").select("file_id"),
             "file_id", "left_semi")
         self.append("hub", new_hub_rows(ods_batch, self.read("hub")))
         self.append("sat", PLAN_FACT.new_rows(ods_batch, self.read("sat"), newest_only))

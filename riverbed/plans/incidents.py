@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.incidents import CODE_LIST_MAX_ROWS, crime_types, district_profile
-from riverbed.operators.relational import bounded_broadcast, top_k_per_group
+from riverbed.operators.incidents import crime_types, district_profile
+from riverbed.operators.relational import top_k_per_group
 from riverbed.sources.files import csv_header_scan, read_table, single_file_sink
 
 
@@ -61,7 +61,7 @@ def codes_sharing_type(spark: SparkSession, folder: str) -> DataFrame:
     """
     types = crime_types(read_table(spark, folder, "offense_codes"))
     a = types.alias("a")
-    b = bounded_broadcast(types, CODE_LIST_MAX_ROWS).alias("b")
+    b = types.alias("b")
     pairs = a.join(b, (F.col("a.crime_type") == F.col("b.crime_type")) & (F.col("a.code") < F.col("b.code")))
     return pairs.select(F.col("a.crime_type").alias("crime_type"), F.col("a.code").alias("code_a"),
                         F.col("b.code").alias("code_b"))

@@ -5,12 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.operators.relational import bounded_broadcast, top_k
+from riverbed.operators.relational import top_k
 from riverbed.sources.files import csv_strict_load
 
-#: Location, country and user dimensions are joined broadcast up to this many rows.
-DIMENSION_MAX_ROWS = 2_000_000
-
 
 def top_country_by_score(posts: DataFrame, locations: DataFrame, countries: DataFrame) -> DataFrame:
     """Country name with the highest summed sentiment (namesakes merge, ties by name).
@@ -19,9 +16,8 @@ def top_country_by_score(posts: DataFrame, locations: DataFrame, countries: Data
     dimensions; posts without a location drop out.
     """
     per_loc = posts.filter(F.col("location_id").isNotNull()).groupBy("location_id").agg(F.sum("sentiment").alias("s"))
-    loc = bounded_broadcast(locations.select(F.col("id").alias("location_id"), "country_id"), DIMENSION_MAX_ROWS)
-    cty = bounded_broadcast(countries.select(F.col("id").alias("country_id"), F.col("name").alias("country")),
-                            DIMENSION_MAX_ROWS)
+    loc = locations.select(F.col("id").alias("location_id"), "country_id")
+    cty = countries.select(F.col("id").alias("country_id"), F.col("name").alias("country"))
     sums = per_loc.join(loc, "location_id").join(cty, "country_id").groupBy("country").agg(
         F.sum("s").cast("bigint").alias("total_sentiment"))
     return top_k(sums, [F.desc("total_sentiment"), F.asc("country")], 1).select("country", "total_sentiment")
@@ -30,8 +26,7 @@ def top_country_by_score(posts: DataFrame, locations: DataFrame, countries: Data
 def top_location_by_score(posts: DataFrame, locations: DataFrame) -> DataFrame:
     """Location name with the highest summed sentiment (locations sharing a name merge)."""
     per_loc = posts.filter(F.col("location_id").isNotNull()).groupBy("location_id").agg(F.sum("sentiment").alias("s"))
-    loc = bounded_broadcast(locations.select(F.col("id").alias("location_id"), F.col("name").alias("location")),
-                            DIMENSION_MAX_ROWS)
+    loc = locations.select(F.col("id").alias("location_id"), F.col("name").alias("location"))
     sums = per_loc.join(loc, "location_id").groupBy("location").agg(F.sum("s").cast("bigint").alias("total_sentiment"))
     return top_k(sums, [F.desc("total_sentiment"), F.asc("location")], 1).select("location", "total_sentiment")
 

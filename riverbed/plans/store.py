@@ -12,14 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.relational import approx_lower_median, bounded_broadcast, latest_per_key, top_k
+from riverbed.operators.relational import approx_lower_median, latest_per_key, top_k
 from riverbed.operators.sequences import POS, neighbours, number_rows, running_max
 from riverbed.sources.files import parquet_roundtrip, read_table
 from riverbed.workspace import fresh_dir
 
-#: The product catalogue is a lookup table of bounded size.
-CATALOGUE_MAX_ROWS = 5_000_000
-
 #: Load time stamped on the snapshot report when the caller gives none.
 DEFAULT_LOAD_TIME = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -35,10 +32,10 @@ def _products(spark, folder):
 def shipped_weight_per_customer(customers: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sum of weight * quantity per customer, null without orders or known weights.
 
-    Orders meet the (broadcast, size-checked) catalogue map-side, are summed per
+    Orders meet the catalogue (broadcast where Spark finds it small), are summed per
     purchaser with partial aggregation, and only then meet the customers.
     """
-    cat = bounded_broadcast(products.select(F.col("id").alias("product_id"), "weight"), CATALOGUE_MAX_ROWS)
+    cat = products.select(F.col("id").alias("product_id"), "weight")
     per_customer = (orders.select("purchaser", "product_id", "quantity")
                     .join(cat, "product_id", "left")
                     .groupBy("purchaser").agg(F.sum(F.col("weight") * F.col("quantity")).alias("total_weight")))
@@ -198,8 +195,7 @@ def product_weight_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_weight(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` products with most shipped weight (sum of quantity * weight), ties by id."""
-    cat = bounded_broadcast(_products(spark, folder).filter(F.col("weight").isNotNull())
-                            .select(F.col("id").alias("product_id"), "name", "weight"), CATALOGUE_MAX_ROWS)
+    cat = _products(spark, folder).filter(F.col("weight").isNotNull()).select(F.col("id").alias("product_id"), "name", "weight")
     shipped = (_orders(spark, folder).select("product_id", "quantity").join(cat, "product_id")
                .groupBy("product_id").agg(F.first("name").alias("name"),
                                           F.sum(F.col("quantity") * F.col("weight")).alias("shipped")))
@@ -210,8 +206,7 @@ def top_products_by_weight(spark: SparkSession, folder: str, k: int = 10) -> Dat
 def customer_order_joins(spark: SparkSession, folder: str, heavy_weight: float = 10.0) -> DataFrame:
     """Per id of a full outer join of customers and orders: order count, whether it has
     orders, whether any order is of a heavy product, and whether the customer row exists."""
-    heavy = bounded_broadcast(_products(spark, folder).filter(F.col("weight") > heavy_weight)
-                              .select(F.col("id").alias("product_id")), CATALOGUE_MAX_ROWS)
+    heavy = _products(spark, folder).filter(F.col("weight") > heavy_weight).select(F.col("id").alias("product_id"))
     orders = _orders(spark, folder).select("purchaser", "product_id")
     heavy_orders = orders.join(heavy, "product_id", "left_semi").select("purchaser").distinct() \
         .withColumn("heavy", F.lit(True))
