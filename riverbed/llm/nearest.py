@@ -4,7 +4,8 @@ Each tree gives every vector a string of 64 bits, the sides of random planes it
 Vectors sorted by that string are a tree whose inner nodes are prefixes. A query goes down to the rows
 that share its longest prefix; then all queries go up together, one bit at a time, until
 each has enough candidates. The first bits deal a large table out over tasks, and a prefix
-that many rows share over several.
+that many rows share over several. A query whose task holds too few rows also goes to the
+tasks next to it in the tree, as far up as it has to climb.
 """
 
 from __future__ import annotations
@@ -99,6 +100,20 @@ def search_tree(k: int, least: int):
     return run
 
 
+def reached_nodes(nodes: DataFrame, bits: int, least: int) -> DataFrame:
+    """``size, tree, own, prefix``: the nodes where the queries of each node ``own`` find candidates.
+
+    Those are all nodes under the longest prefix that more than ``least`` rows share.
+    """
+    above = (nodes.withColumn("dropped", F.explode(F.sequence(F.lit(0), F.lit(bits))))
+             .withColumn("top", F.expr("shiftright(prefix, dropped)")))
+    shared = ["size", "tree", "dropped", "top"]
+    enough = above.groupBy(*shared).agg(F.sum("held").alias("_held")).where((F.col("_held") > least) | (F.col("dropped") == bits))
+    climbed = (above.where("asking > 0").join(enough, shared).groupBy("size", "tree", F.col("prefix").alias("own"))
+               .agg(F.min("dropped").alias("dropped")).withColumn("top", F.expr("shiftright(own, dropped)")))
+    return climbed.join(above.select(*shared, "prefix"), shared).select("size", "tree", "own", "prefix")
+
+
 def one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.col(count))
 
@@ -124,12 +139,16 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5, candidates:
     kinds = "vec_id long, vector array<double>, asks boolean, size int, tree int, prefix long"
     dealt = stored(rows.mapInArrow(deal_out(bits), kinds), "forest")
     node = ["size", "tree", "prefix"]
-    parts = dealt.groupBy(*node).agg(F.ceil(F.count("*") / TASK_ROWS).alias("_parts"),
-                                     F.ceil(F.count_if("asks") / TASK_QUERIES).alias("_blocks")).where("_blocks > 0")
-    dealt = dealt.join(parts, node)
+    nodes = stored(dealt.groupBy(*node).agg(F.count("*").alias("held"), F.count_if("asks").alias("asking")), "nodes")
+    reached = stored(reached_nodes(nodes, bits, candidates), "reached")
+    asking = nodes.select("size", "tree", F.col("prefix").alias("own"), "asking")
+    coming = reached.join(asking, ["size", "tree", "own"]).groupBy(*node).agg(F.sum("asking").alias("_coming"))
+    parts = stored(nodes.join(coming, node).select(*node, F.ceil(F.col("held") / TASK_ROWS).alias("_parts"),
+                                                   F.ceil(F.col("_coming") / TASK_QUERIES).alias("_blocks")), "parts")
     columns = ["vec_id", "vector", *node, "part", "block"]
-    held = dealt.withColumn("part", one_of("_parts")).withColumn("block", each_of("_blocks")).select(columns)
-    asked = dealt.where("asks").withColumn("block", one_of("_blocks")).withColumn("part", each_of("_parts")).select(columns).toDF(*columns)
+    held = dealt.join(parts, node).withColumn("part", one_of("_parts")).withColumn("block", each_of("_blocks")).select(columns)
+    asked = (dealt.where("asks").withColumnRenamed("prefix", "own").join(reached.join(parts, node), ["size", "tree", "own"])
+             .withColumn("block", one_of("_blocks")).withColumn("part", each_of("_parts")).select(columns).toDF(*columns))
     key = [*node, "part", "block"]
     found = held.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(
         search_tree(k, candidates), "query_id long, vec_id long, score double")

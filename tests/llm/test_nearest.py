@@ -42,5 +42,15 @@ def test_recall_with_many_tasks_and_few_candidates(spark, monkeypatch):
     assert len({(r["query_id"], r["vec_id"]) for r in got} & right) >= 0.9 * len(right)
 
 
+def test_queries_far_from_most_rows_find_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "TASK_ROWS", 300)
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=16) * 0.1 + (1 if i % 1000 else -1)).tolist(), "x") for i in range(3000)]
+    got = nearest.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 1000 == 0, candidates=200).collect()
+    right = {(q, i) for q, found in cosines(rows).items() if q % 1000 == 0 for _, i in found}
+    assert len(right) == len(got) == 15
+    assert {(r["query_id"], r["vec_id"]) for r in got} == right
+
+
 def test_empty_table(spark):
     assert nearest.nearest_vectors(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).isEmpty()
