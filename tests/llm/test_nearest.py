@@ -52,5 +52,12 @@ def test_queries_far_from_most_rows_find_their_neighbours(spark, monkeypatch):
     assert {(r["query_id"], r["vec_id"]) for r in got} == right
 
 
+def test_candidates_grow_until_neighbours_are_found(spark):
+    rows = table(3000)
+    got = nearest.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, candidates=20).collect()
+    right = {(q, i) for q, found in cosines(rows).items() for _, i in found}
+    assert len({(r["query_id"], r["vec_id"]) for r in got} & right) >= 0.9 * len(right)
+
+
 def test_empty_table(spark):
     assert nearest.nearest_vectors(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).isEmpty()
