@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.storage import read_table, stored
+from riverbed.llm.storage import read_table, stored, unused_name
 from riverbed.llm.words import group_sums, ragged, slices, spaced_bytes, words_of
 
 NGRAMS = (2, 3, 4)
@@ -41,13 +41,12 @@ class Model(NamedTuple):
     threshold: float
 
 
-def ngram_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of every word with its surrounding spaces, and the word of each."""
+def ngram_buckets(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hashed n-grams of every word with its surrounding spaces, and the word of each."""
     text, opens = spaced_bytes(words)
     owner = np.repeat(np.arange(len(words)), np.diff(np.append(opens, len(text) - 1)))
     ends = np.append(opens[1:], len(text) - 1)[owner]
     wide = text.astype(np.uint64)
-    buckets, owners = [], []
     for n in NGRAMS:
         code = np.zeros(len(text) - n + 1, np.uint64)
         for j in range(n):
@@ -55,9 +54,7 @@ def ngram_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         at = np.arange(min(len(code), len(owner)))
         at = at[at + n - 1 <= ends[at]]
         mixed = (code[at] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-        buckets.append((mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
-        owners.append(owner[at])
-    return np.concatenate(buckets), np.concatenate(owners)
+        yield (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), owner[at]
 
 
 def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +63,7 @@ def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct, codes, starts = words_of(part.column("text"))
         if not len(codes):
             continue
-        buckets, owners = ngram_buckets(distinct)
+        buckets, owners = (np.concatenate(x) for x in zip(*ngram_buckets(distinct)))
         order = np.argsort(owners, kind="stable")
         buckets, first = buckets[order], np.searchsorted(owners[order], np.arange(len(distinct) + 1))
         rows = []
@@ -156,11 +153,14 @@ def predictor(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             distinct, codes, starts = words_of(part.column("text"))
             logits = np.zeros((len(part), len(languages)))
             if len(codes):
-                buckets, owners = ngram_buckets(distinct)
-                size = group_sums(np.bincount(owners, minlength=len(distinct))[codes], starts)
+                each, ngrams = np.zeros((len(languages), len(distinct))), np.zeros(len(distinct))
+                for buckets, owners in ngram_buckets(distinct):
+                    ngrams += np.bincount(owners, minlength=len(distinct))
+                    for k in range(len(languages)):
+                        each[k] += np.bincount(owners, scores[buckets, k], minlength=len(distinct))
+                size = np.maximum(group_sums(ngrams[codes], starts), 1)
                 for k in range(len(languages)):
-                    each = np.bincount(owners, scores[buckets, k], minlength=len(distinct))
-                    logits[:, k] = group_sums(each[codes], starts) / np.maximum(size, 1)
+                    logits[:, k] = group_sums(each[k][codes], starts) / size
             logits = (logits + bias) * sharpness
             certainty = np.exp(logits - logits.max(1, keepdims=True))
             certainty /= certainty.sum(1, keepdims=True)
@@ -202,7 +202,16 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose language the model rejects, all columns kept."""
-    kept = stored(identify_languages(docs, train_language_model(docs)).where("accepted").select("doc_id").distinct(), "accepted")
-    kept = kept.withColumnRenamed("doc_id", "_accepted_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_accepted_id"]), "left_semi")
+    """``docs`` without those whose language the model rejects, all columns kept.
+
+    Texts that are null or have no letter go. If no row has both a text and a language,
+    there is no model to reject anything, and all rows stay. Rows repeated under one id stay
+    if any of them is accepted.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs
+    kept_id = unused_name(docs, "accepted_id")
+    kept = identify_languages(docs, model).where("accepted").select(F.col("doc_id").alias(kept_id)).distinct()
+    kept = stored(kept, "accepted")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept[kept_id]), "left_semi")
