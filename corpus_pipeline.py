@@ -13,22 +13,44 @@ from riverbed.llm.storage import read_table, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in a language that the model is sure of.
+
+    Null texts and texts without a letter go. Rows repeated under one id stay if one of them
+    is accepted. An empty table stays empty; with no language labels at all, every row stays.
+    """
     return language_id.in_known_language(docs)
 
 
 def exact_copies_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of equal texts.
+
+    A null text counts as empty. Rows repeated under one id share its decision; an empty
+    table stays empty.
+    """
     return exact_dedup.without_exact_duplicates(docs)
 
 
 def near_copies_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of similar texts.
+
+    Null and blank texts are similar to nothing, so they stay, as do rows without an id. Rows
+    repeated under one id share its decision; an empty table stays empty.
+    """
     return near_duplicates.without_near_duplicates(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in the target proportions of their sources, in training order.
+
+    Rows without a source form one source. Texts without a word go, and an over-represented
+    source loses documents. Rows repeated under one id come equally often; an empty table
+    stays empty.
+    """
     return mixing.mixed_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every whole text, a row for each row; null and empty texts have none."""
     return piece_codec.encode_documents(docs, piece_codec.model_file())
 
 

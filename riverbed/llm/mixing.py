@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.storage import read_table, stored
+from riverbed.llm.storage import read_table, stored, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -20,6 +20,8 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 4096
 #: Rows of one source that are put in order together.
 RUN_ROWS = 20_000
+#: Words of the mix that one task writes.
+TASK_WORDS = 4 << 20
 #: Steps of the golden-ratio sequence in whole numbers: exact, and the same on every machine.
 CIRCLE = 1 << 31
 GOLDEN_STEP = 1327217885
@@ -95,8 +97,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``placed`` has a row for each row of ``docs``: ``doc_id, source, size, source_no,
     source_size, target, start``, where ``start`` is its place in its source's stream.
-    ``pieces`` is the mix itself: ``slot, doc_id, source_no, start, first_word, n_words``, a
-    run of words of one document for each row; sorted by slot it is the training order.
+    ``pieces`` is the mix itself: ``slot, doc_id, source_no, start, pass, first_word, n_words``,
+    a run of words of one document for each row; sorted by slot it is the training order.
+    ``pass`` counts how often the source's stream began again before.
 
     A null text has size 0 and is never taken; null sources form one source; a repeated row
     counts each time. The same table always gives the same mix.
@@ -126,34 +129,51 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     first = F.greatest("_from", F.col("turn") * F.col("_block"))
     after = F.least("_to", (F.col("turn") + 1) * F.col("_block"))
     pieces = copies.join(schedule, ["source_no", "turn"]).select(
-        "slot", "doc_id", "source_no", "start", (first - F.col("_from")).alias("first_word"),
+        "slot", "doc_id", "source_no", "start", F.col("_pass").alias("pass"), (first - F.col("_from")).alias("first_word"),
         (after - first).alias("n_words"))
     return placed, pieces
 
 
-def words_taken(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken`` for every row of ``docs``."""
-    placed, pieces = mix_sources(docs, **options)
-    taken = pieces.groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"))
+def words_taken(docs: DataFrame, max_repeats: int = MAX_REPEATS, **options) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken, slots`` for every row of ``docs``.
+
+    ``slots`` holds, for each pass over the source, the slot where the row's words begin, null
+    where the pass doesn't reach it; a row that is never taken has no ``slots``.
+    """
+    placed, pieces = mix_sources(docs, max_repeats=max_repeats, **options)
+    begins = [F.min(F.when(F.col("pass") == k, F.col("slot"))) for k in range(max_repeats)]
+    taken = pieces.groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"), F.array(*begins).alias("slots"))
+    # A row without words shares its start with the row after it.
+    has_words = F.col("size") > 0
     return placed.join(taken, ["source_no", "start"], "left").select(
         "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"))
+        F.when(has_words, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"),
+        F.when(has_words, F.col("slots")).alias("slots"))
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What the mix takes of every row of the ``documents`` table."""
-    return words_taken(read_table(spark, folder, "documents")).drop("source")
+    """What the mix takes of every row of the ``documents`` table, and the slot where it first comes."""
+    taken = words_taken(read_table(spark, folder, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", F.array_min("slots").alias("first_slot"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as whole documents in the mix's proportions, all columns kept.
+    """``docs`` as whole documents in the mix's proportions and order, all columns kept.
 
     A document comes as many times as the mix takes it, to the nearest whole number, so an
     over-represented source loses documents and an under-represented one repeats them.
-    Documents without a word are not taken.
+    Each copy stands where the schedule has its first slot: partitions follow each other in
+    slot order, and so do the rows in them. Documents without a word are not taken. Rows
+    repeated under one id are taken together.
     """
-    copies = (words_taken(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_mixed_id"))
-              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    taken = words_taken(docs)
+    begins = [F.min(F.col("slots")[k]) for k in range(MAX_REPEATS)]
+    mixed_id, slots, slot = (unused_name(docs, name) for name in ("mixed_id", "slots", "slot"))
+    copies = stored(taken.where("taken > 0").groupBy(F.col("doc_id").alias(mixed_id)).agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"), F.array(*begins).alias(slots))
+        .where("copies > 0").select(mixed_id, F.slice(slots, F.lit(1), F.col("copies")).alias(slots)), "copies")
+    last = copies.agg(F.max(F.array_max(slots))).first()[0] or 0
+    tasks = (last + 1) * BLOCK_WORDS // TASK_WORDS + 1
+    placed = docs.join(copies, docs["doc_id"].eqNullSafe(copies[mixed_id])).withColumn(slot, F.explode(slots))
+    in_order = placed.repartitionById(tasks, F.expr(f"cast({slot} * {tasks} div {last + 1} as int)"))
+    return in_order.sortWithinPartitions(slot, mixed_id).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -55,3 +55,40 @@ def test_reruns_agree_and_odd_tables(spark):
     assert first == second
     assert mixing.words_taken(docs.limit(0)).isEmpty()
     assert mixing.mixed_documents(docs).columns == docs.columns
+
+
+def expected_slots(placed, sources, slots, block):
+    """The slot of each document's first word, by the golden-ratio points one after the other."""
+    whole, high, upto = sum(s["target"] for s in sources), {}, 0.0
+    for s in sources:
+        upto += s["target"]
+        high[s["source_no"]] = upto / whole * mixing.CIRCLE
+    turns = {s["source_no"]: [] for s in sources}
+    for slot in range(slots):
+        point = slot * mixing.GOLDEN_STEP % mixing.CIRCLE
+        turns[next(s["source_no"] for s in sources if point < high[s["source_no"]])].append(slot)
+    sizes = {s["source_no"]: -(-round(s["target"]) // len(turns[s["source_no"]])) for s in sources}
+    return {r["doc_id"]: turns[r["source_no"]][r["start"] // sizes[r["source_no"]]] for r in placed
+            if r["size"] and r["start"] < round(r["target"])}
+
+
+def test_documents_stand_where_the_schedule_puts_them(spark):
+    docs = documents(spark)
+    placed, _ = mixing.mix_sources(docs, block_words=64)
+    rows = placed.collect()
+    sources = sorted({(r["source_no"], r["target"]) for r in rows if r["target"] > 0})
+    sources = [dict(source_no=n, target=t) for n, t in sources]
+    words = sum(r["size"] for r in rows)
+    got = {r["doc_id"]: r["slots"][0] for r in mixing.words_taken(docs, block_words=64).where("taken > 0").collect()}
+    assert got == expected_slots(rows, sources, -(-words // 64), 64)
+    assert len(set(got.values())) > 50
+
+
+def test_mixed_documents_keep_slot_order_and_columns(spark):
+    docs = documents(spark).withColumn("slot", F.lit("own")).withColumn("copies", F.lit(1)).withColumn("slots", F.lit(2))
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    taken = {r["doc_id"]: r for r in mixing.words_taken(docs).where("taken > 0").collect()}
+    ids = [r["doc_id"] for r in mixed.collect()]
+    want = sorted((slot, i) for i, r in taken.items() for slot in r["slots"][:int(r["taken"] / r["size"] + 0.5)])
+    assert ids == [i for _, i in want]
