@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverbed.functions.json import json_object
+
 CUSTOMER_ROW = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("first_name", T.StringType()),
     T.StructField("last_name", T.StringType()), T.StructField("email", T.StringType()),
@@ -40,12 +42,12 @@ CHANGE_COLUMNS = ["partition", "offset", "op", "id", "before_first_name", "befor
 def parse_changes(messages: DataFrame, row: T.StructType = CUSTOMER_ROW) -> tuple[DataFrame, DataFrame]:
     """(changes, quarantine) from topic messages; tombstones (null value) give neither.
 
-    A value that is not a valid envelope (unparsable, or without op and source position)
+    A value that is not a valid envelope (no JSON object, or without op and source position)
     goes to the quarantine with its partition, offset and raw text.
     """
     parsed = messages.filter(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", "value",
-        F.from_json("value", envelope_schema(row), {"mode": "PERMISSIVE"}).alias("e"))
+        F.from_json(json_object(F.col("value")), envelope_schema(row), {"mode": "PERMISSIVE"}).alias("e"))
     valid = (F.col("e").isNotNull() & F.col("e._corrupt_record").isNull() & F.col("e.payload.op").isNotNull()
              & F.col("e.payload.source.lsn").isNotNull())
     p = "e.payload"

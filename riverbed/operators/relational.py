@@ -13,20 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest row count a join side may have to be broadcast by ``bounded_broadcast``.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+#: The most rows, and bytes as JSON text, that ``bounded_broadcast`` lets a join side have.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring that the side is small.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the side is returned
-    unhinted, and Spark plans a shuffle join (with AQE it may still broadcast at
-    runtime if the measured size is small).
+    The check reads at most ``max_rows + 1`` rows. Above a bound the side is returned
+    unhinted, and Spark chooses the join by the size it measures itself.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    sizes = df.limit(max_rows + 1).select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    rows, total = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and total <= max_bytes else df
 
 
 def _cols(cols) -> list[Column]:

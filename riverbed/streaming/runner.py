@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -70,14 +71,16 @@ def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], check
     run_to_end(q)
 
 
-def batch_id_writer(path: str, mode: str = "overwrite") -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that writes batch ``b`` to ``<path>/batch=<b>``.
+def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The small table at ``path``; ``make`` gives its rows if no earlier run wrote them.
 
-    Overwriting the batch's own folder makes a retried batch id idempotent.
+    It is written as one file, so it is there as a whole or not at all.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode(mode).parquet(f"{path}/batch={batch_id}")
-    return write
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        make().coalesce(1).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
 
 def complete_mode_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -45,6 +45,8 @@ def scenario(spark):
         (1, 4, envelope("c", 50, after=person(8, "cid2"))),                          # created again
         (1, 5, envelope("u", 60, before=person(1, "x"), after=person(1, "snapshot-changed"))),
         (1, 6, "not json"),
+        (1, 7, envelope("c", 70, after=person(9, "eve")) + " and more"),
+        (1, 8, envelope("c", 80, after=person(9, "eve")).replace('"', "'")),
     ])
 
 
@@ -56,7 +58,7 @@ def snapshot(spark):
 def test_parse_changes_and_quarantine(spark):
     changes, quarantine = parse_changes(dedupe_redeliveries(scenario(spark)))
     assert changes.count() == 8
-    assert [r.value for r in quarantine.collect()] == ["not json"]
+    assert sorted((r.partition, r.offset) for r in quarantine.collect()) == [(1, 6), (1, 7), (1, 8)]
     d = changes.filter(F.col("op") == "d").orderBy("lsn").first()
     assert d.id == 7 and d.after_email is None and d.before_first_name == "bea"
 
