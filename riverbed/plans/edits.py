@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.operators.relational import top_k
+from riverbed.operators.relational import top_k, top_k_per_group
 from riverbed.sources.files import read_table
-from riverbed.streaming.runner import append_to_parquet, table_stream
+from riverbed.streaming.runner import append_to_parquet, foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
 ENGLISH_CHANNEL = "#en.wikipedia"
@@ -111,12 +111,65 @@ def windowed_channel_counts(stream: DataFrame, size: str = "1 minute", delay: st
 
 
 def edit_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed one-minute windows per channel, written once each in append mode."""
+    """Closed one-minute windows per channel, written once each in append mode.
+
+    All files that wait are one micro-batch: their order says nothing about the time of
+    their edits, so none may move the watermark past the others.
+    """
     out = fresh_dir(spark, "edit-windows")
-    append_to_parquet(windowed_channel_counts(_edits_stream(spark, folder)), out)
+    append_to_parquet(windowed_channel_counts(table_stream(spark, folder, "wiki_edits")), out)
     return spark.read.parquet(out)
 
 
+#: The live report covers so many slides of so many minutes, and is renewed with each.
+SLIDE_MINUTES = 5
+SLIDES = 3
+
+
+def live_top_channels(stream: DataFrame, out: str, k: int = 10) -> DataFrame:
+    """Keep the ``k`` most frequent channels of every overlapping window of index rows current.
+
+    A micro-batch adds its counts per slide and channel under ``<out>/counts`` and then ranks
+    again only the windows that it touched, under ``<out>/ranks``; the newest ranking of a
+    window is the valid one. So an edit corrects the windows already reported, however late
+    it comes. Started again with the same ``out``, the stream continues after the last
+    finished batch. Returns ``window_start, window_end, rank, channel, edits``.
+    """
+    spark = stream.sparkSession
+    slide = F.expr(f"interval {SLIDE_MINUTES} minutes")
+    back = F.explode(F.sequence(F.lit(0), F.lit(SLIDES - 1)))
+
+    def in_windows(slides: DataFrame) -> DataFrame:
+        return slides.withColumn("back", back).withColumn("window_start", F.col("slide_start") - F.col("back") * slide)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.filter(F.col("channel_keyword").isNotNull())
+                  .groupBy(F.window("created_at", f"{SLIDE_MINUTES} minutes")["start"].alias("slide_start"),
+                           F.col("channel_keyword").alias("channel")).agg(F.count(F.lit(1)).alias("edits")))
+        counts.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        every = spark.read.parquet(f"{out}/counts").filter(F.col("batch") <= batch_id)
+        touched = in_windows(every.filter(F.col("batch") == batch_id)).select("window_start").distinct()
+        first, last = touched.agg(F.min("window_start"), F.max("window_start") + (SLIDES - 1) * slide).first()
+        # The bounds let Spark skip files of other times.
+        near = every.filter(F.col("slide_start").between(first, last)) if first else every.limit(0)
+        totals = (in_windows(near).join(touched, "window_start", "left_semi")
+                  .groupBy("window_start", "channel").agg(F.sum("edits").alias("edits")))
+        best = top_k_per_group(totals, ["window_start"], [F.desc("edits"), F.asc("channel")], k, "rank")
+        best.write.mode("overwrite").parquet(f"{out}/ranks/batch={batch_id}")
+
+    foreach_batch(stream, run, checkpoint=f"{out}/checkpoint")
+    ranks = spark.read.parquet(f"{out}/ranks")
+    newest = ranks.groupBy("window_start").agg(F.max("batch").alias("batch"))
+    return ranks.join(newest, ["window_start", "batch"]).select(
+        "window_start", (F.col("window_start") + SLIDES * slide).alias("window_end"), F.col("rank").cast("int"), "channel", "edits")
+
+
+def edit_top_channels_live(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Top ten national-language channels of the last 15 minutes, renewed every 5 minutes."""
+    stream = index_rows(non_english_non_bot(_edits_stream(spark, folder)))
+    return live_top_channels(stream, out or fresh_dir(spark, "edit-top-live"))
+
+
 def latest_edit_per_page(spark: SparkSession, folder: str) -> DataFrame:
     """Newest edit per page (ties by rowtime, then diffurl) and the page's edit count, in
     one aggregation with map-side combining."""
@@ -164,6 +217,16 @@ from w where window_start + interval 1 minute <= (select max(ts) from t) - inter
 group by window_start, channel
 """
 
+EDIT_TOP_CHANNELS_LIVE_SQL = """
+with e as (select make_timestamptz(createdat * 1000) as ts, channel from wiki_edits
+           where channel <> '#en.wikipedia' and isbot <> true and length(channel) <= 256),
+w as (select time_bucket(interval 5 minute, ts) - to_minutes(5 * back) as window_start, channel
+      from e, (values (0), (1), (2)) s(back)),
+c as (select window_start, channel, count(*) as edits from w group by all),
+r as (select *, row_number() over (partition by window_start order by edits desc, channel) as rank from c)
+select window_start, window_start + interval 15 minute as window_end, rank::int as rank, channel, edits from r where rank <= 10
+"""
+
 
 def lang_stream_job(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
                     schema=None) -> None:
