@@ -108,17 +108,16 @@ class PlusOneIdf(Estimator):
 ALL_TERMS = (1 << 31) - 1
 
 
-def tfidf_forest_pipeline(tokens_col: str, max_df: float, num_trees: int, max_depth: int, seed: int) -> Pipeline:
-    """Clean tokens -> counts (dropping terms above ``max_df``) -> TF-IDF (+1) -> L2 -> forest.
+def tfidf_stages(tokens_col: str, max_df: float) -> list:
+    """Clean tokens -> counts (dropping terms above ``max_df``) -> TF-IDF (+1) -> L2.
 
     ``CountVectorizer(maxDF=1.0)`` would mean one document, so 1.0 leaves the bound unset.
     """
-    cv = CountVectorizer(inputCol=tokens_col, outputCol="tf", vocabSize=ALL_TERMS)
+    counts = CountVectorizer(inputCol=tokens_col, outputCol="tf", vocabSize=ALL_TERMS)
     if max_df < 1.0:
-        cv.setMaxDF(max_df)
-    return Pipeline(stages=[
-        cv, PlusOneIdf(inputCol="tf", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
-                               maxDepth=max_depth, seed=seed),
-    ])
+        counts.setMaxDF(max_df)
+    return [counts, PlusOneIdf(inputCol="tf", outputCol="tfidf"), Normalizer(inputCol="tfidf", outputCol="features", p=2.0)]
+
+
+def weighted_forest(num_trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
+    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed)

@@ -1,21 +1,20 @@
 """Sentiment model jobs: training, saving, reloading, tuning and scoring on the corpus."""
 
-import numpy as np
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens
 from riverbed.operators.sequences import MID, PID, POS, number_rows
-from riverbed.operators.sentiment import (ALL_TERMS, binary_label, class_probability, featurizer_stages, classifier_stages,
+from riverbed.operators.sentiment import (binary_label, class_probability, featurizer_stages, classifier_stages,
                                           fitted_labels, forest_pipeline, labels_by_frequency, logistic_pipeline, positive_flag,
-                                          PlusOneIdf, tfidf_forest_pipeline)
+                                          tfidf_stages, weighted_forest)
+from riverbed.operators.text_forest import load_text_forest, score_in_blocks
 from riverbed.sources.files import read_table
 from riverbed.streaming.runner import append_to_parquet, foreach_batch
 from riverbed.workspace import fresh_dir
@@ -102,10 +101,6 @@ GRID_TREES = (40, 60, 100)
 GRID_DEPTHS = (5, 8)
 GRID_MAX_DF = (0.5, 0.75, 1.0)
 
-#: A document-count bound no corpus reaches: CountVectorizer reads maxDF >= 1 as a count.
-KEEP_ALL_TERMS = float(2 ** 62)
-
-
 def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = FOLD_SEED) -> DataFrame:
     """Add ``fold``: each label's rows, in a seeded random order, dealt round-robin into
     ``folds`` folds, so every fold holds the same share of every label (within one row).
@@ -118,32 +113,94 @@ def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = FOLD_SEE
     return numbered.withColumn("fold", (F.col(POS) % folds).cast("int")).drop("__rand", POS, PID, MID)
 
 
-def sentiment_grid_search(spark: SparkSession, folder: str, folds: int = 3, parallelism: int = 4) -> DataFrame:
+def grid_accuracies(data: DataFrame, settings: list[tuple[int, int, float]], folds: int, parallelism: int) -> list[float]:
+    """Mean accuracy over the folds for every (trees, depth, max_df) setting of a TF-IDF random forest.
+
+    ``data`` has ``label, tokens, fold``. Features depend on the fold and ``max_df`` alone, so
+    they are fitted once for each and shared by the forests, ``parallelism`` of which are
+    fitted at a time.
+    """
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    total = dict.fromkeys(settings, 0.0)
+    for fold in range(folds):
+        train, test = data.filter(F.col("fold") != fold), data.filter(F.col("fold") == fold)
+        for max_df in sorted({s[2] for s in settings}):
+            features = Pipeline(stages=tfidf_stages("tokens", max_df)).fit(train)
+            train_rows, test_rows = (features.transform(d).select("label", "features").persist() for d in (train, test))
+
+            def accuracy(setting: tuple[int, int, float]) -> float:
+                model = weighted_forest(setting[0], setting[1], FOREST_SEED).fit(train_rows)
+                return evaluator.evaluate(model.transform(test_rows))
+
+            own = [s for s in settings if s[2] == max_df]
+            with ThreadPool(parallelism) as pool:
+                for setting, found in zip(own, pool.map(accuracy, own)):
+                    total[setting] += found / folds
+            train_rows.unpersist()
+            test_rows.unpersist()
+    return [total[s] for s in settings]
+
+
+def grid_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return training_frame(spark, folder).select("id", "label", letter_tokens("tweet").alias("tokens"))
+
+
+def sentiment_grid_search(spark: SparkSession, folder: str, folds: int = 3, parallelism: int = 4,
+                          trees: tuple[int, ...] = GRID_TREES, depths: tuple[int, ...] = GRID_DEPTHS,
+                          max_dfs: tuple[float, ...] = GRID_MAX_DF, model_path: str | None = None) -> DataFrame:
     """Three-fold cross-validation of TF-IDF + random forest over 18 settings.
 
-    Folds are stratified by label (``stratified_folds``). One CrossValidator fits the 54
-    models (``parallelism`` at a time); each setting's mean accuracy is reported, and the
-    best one (ties: fewest trees, smaller depth, smaller max_df, which is the grid's
-    order) is refitted on all rows and saved.
+    Folds are stratified by label (``stratified_folds``). Each setting's mean accuracy is
+    reported, and the best one (ties: fewest trees, smaller depth, smaller max_df, which is
+    the settings' order) is refitted on all rows and saved to ``model_path``.
     """
-    data = stratified_folds(training_frame(spark, folder).select("id", "label", letter_tokens("tweet").alias("tokens")),
-                            "label", folds).select("label", "tokens", "fold")
-    pipe = tfidf_forest_pipeline("tokens", 1.0, GRID_TREES[0], GRID_DEPTHS[0], FOREST_SEED)
-    cv_stage, _, _, forest = pipe.getStages()
-    settings = [(t, d, m) for t in GRID_TREES for d in GRID_DEPTHS for m in GRID_MAX_DF]
-    grid = [{forest.numTrees: t, forest.maxDepth: d, cv_stage.maxDF: (m if m < 1.0 else KEEP_ALL_TERMS)}
-            for t, d, m in settings]
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, foldCol="fold", parallelism=parallelism,
-                        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
-    cv_model = cv.fit(data)
-    cv_model.bestModel.write().overwrite().save(fresh_dir(spark, "model-grid-best"))
-    scores = [float(a) for a in cv_model.avgMetrics]
+    data = stratified_folds(grid_corpus(spark, folder), "label", folds).select("label", "tokens", "fold").persist()
+    settings = [(t, d, float(m)) for t in trees for d in depths for m in max_dfs]
+    scores = grid_accuracies(data, settings, folds, parallelism)
     best = max(range(len(settings)), key=lambda i: (scores[i], -i))
-    rows = [(float(m), t, d, scores[i], i == best) for i, (t, d, m) in enumerate(settings)]
+    num_trees, depth, max_df = settings[best]
+    model = Pipeline(stages=[*tfidf_stages("tokens", max_df), weighted_forest(num_trees, depth, FOREST_SEED)]).fit(data)
+    model.write().overwrite().save(model_path or fresh_dir(spark, "model-grid-best"))
+    data.unpersist()
+    rows = [(m, t, d, scores[i], i == best) for i, (t, d, m) in enumerate(settings)]
     schema = "max_df double, num_trees int, max_depth int, mean_accuracy double, is_best boolean"
     return spark.createDataFrame(rows, schema)
 
 
+#: One of so many distinct texts is held out.
+HOLDOUT = 5
+
+
+def sentiment_model_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sentiment classifiers judged on texts they were not trained on.
+
+    A seeded hash of the text decides which are held out, so all rows of a text are on one
+    side, and on the same one in every run.
+    """
+    held = F.pmod(F.xxhash64("tweet", F.lit(FOLD_SEED)), F.lit(HOLDOUT)) == 0
+    rows = training_frame(spark, folder)
+    train, test = rows.filter(~held), rows.filter(held)
+    logistic = logistic_scores(logistic_pipeline().fit(train), test).withColumn("predicted", F.col("prediction").cast("int"))
+    forest = forest_scores(forest_pipeline(labels_by_frequency(train), seed=FOREST_SEED).fit(train), test).withColumn(
+        "predicted", F.col("predicted_label"))
+    # Without bins every distinct score is a point of the curve.
+    curve = BinaryClassificationEvaluator(rawPredictionCol="p_positive", labelCol="label", metricName="areaUnderROC", numBins=0)
+
+    def judged(name: str, scored: DataFrame) -> DataFrame:
+        scored = scored.select("label", "predicted", "p_positive").persist()
+        area = curve.evaluate(scored.withColumn("label", F.col("label").cast("double")))
+
+        def rows_with(predicted: int, label: int) -> Column:
+            return F.count_if((F.col("predicted") == predicted) & (F.col("label") == label))
+
+        return scored.agg(
+            F.lit(name).alias("model"), F.count(F.lit(1)).alias("tested"), rows_with(1, 1).alias("true_positive"),
+            rows_with(1, 0).alias("false_positive"), rows_with(0, 0).alias("true_negative"), rows_with(0, 1).alias("false_negative"),
+            F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"), F.lit(area).alias("area_under_roc"))
+
+    return judged("logistic", logistic).unionByName(judged("forest", forest))
+
+
 def score_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram over [0, 1] of the logistic model's positive probability for
     every corpus row; 1.0 falls in the last bin and empty bins count 0."""
@@ -231,68 +288,12 @@ def tweet_feed_sample(spark: SparkSession, folder: str, fraction: float = 0.01,
     return spark.read.schema("tweet string, batch int").json(out).select(F.col("batch").cast("int"), "tweet")
 
 
-class LinearTextModel:
-    """A single-machine TF-IDF + logistic model: vocabulary, IDF (+1) weights and
-    coefficients as NumPy arrays, applied to blocks of token lists.
+def batch_model_inference(spark: SparkSession, folder: str, batch_size: int = 10_000, model_path: str | None = None) -> DataFrame:
+    """The whole corpus scored in blocks by the grid search's best model, outside Spark ML.
 
-    Every row is scored on its own, so the result does not depend on the block size.
+    ``model_path`` holds a model that ``sentiment_grid_search`` saved; without it, the search is run.
     """
-
-    def __init__(self, vocabulary: list[str], idf: np.ndarray, coef: np.ndarray, intercept: float):
-        self.index = {t: i for i, t in enumerate(vocabulary)}
-        self.idf, self.coef, self.intercept = idf, coef, intercept
-
-    def predict(self, token_lists) -> np.ndarray:
-        out = np.empty(len(token_lists))
-        for r, tokens in enumerate(token_lists):
-            ids = [self.index[t] for t in (tokens if tokens is not None else ()) if t in self.index]
-            if not ids:
-                out[r] = 1.0 / (1.0 + np.exp(-self.intercept))
-                continue
-            uniq, tf = np.unique(np.array(ids), return_counts=True)
-            w = tf * self.idf[uniq]
-            w = w / np.sqrt(np.sum(w * w))
-            out[r] = 1.0 / (1.0 + np.exp(-(float(np.dot(w, self.coef[uniq])) + self.intercept)))
-        return out
-
-
-def fit_linear_text_model(train: DataFrame, tokens_col: str = "tokens") -> LinearTextModel:
-    """Fit TF-IDF (+1) and a logistic regression with Spark, then export the parameters.
-
-    The exported arrays are as long as the vocabulary, which has every term.
-    """
-    pipe = Pipeline(stages=[CountVectorizer(inputCol=tokens_col, outputCol="tf", vocabSize=ALL_TERMS),
-                            PlusOneIdf(inputCol="tf", outputCol="tfidf"),
-                            Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-                            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    fitted = pipe.fit(train)
-    cv, scale, _, lr = fitted.stages
-    return LinearTextModel(list(cv.vocabulary), scale.getScalingVec().toArray(), lr.coefficients.toArray(),
-                           float(lr.intercept))
-
-
-def score_in_blocks(df: DataFrame, model: LinearTextModel, tokens_col: str = "tokens", key_col: str = "id",
-                    batch_size: int = 10_000) -> DataFrame:
-    """p_positive for every row, scored by ``model`` in blocks of at most ``batch_size`` rows.
-
-    The model is broadcast once; each task streams Arrow batches through it.
-    """
-    sc = df.sparkSession.sparkContext
-    shipped = sc.broadcast(model)
-
-    def blocks(frames):
-        import pandas as pd
-        m = shipped.value
-        for frame in frames:
-            for start in range(0, len(frame), batch_size):
-                part = frame.iloc[start:start + batch_size]
-                yield pd.DataFrame({key_col: part[key_col].to_numpy(), "p_positive": m.predict(list(part[tokens_col]))})
-
-    return df.select(key_col, tokens_col).mapInPandas(blocks, f"{key_col} long, p_positive double")
-
-
-def batch_model_inference(spark: SparkSession, folder: str, batch_size: int = 10_000) -> DataFrame:
-    """The whole corpus scored in blocks by a broadcast single-machine text model."""
-    train = training_frame(spark, folder).select("id", "label", letter_tokens("tweet").alias("tokens"))
-    model = fit_linear_text_model(train)
-    return score_in_blocks(train, model, batch_size=batch_size)
+    if model_path is None:
+        model_path = fresh_dir(spark, "model-grid-best")
+        sentiment_grid_search(spark, folder, model_path=model_path)
+    return score_in_blocks(grid_corpus(spark, folder), load_text_forest(spark, model_path), batch_size=batch_size)

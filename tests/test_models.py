@@ -1,9 +1,13 @@
 """Sentiment models: laws and quality thresholds on the corpus, split versus single
 pipeline, block-size independence of batch inference, histogram totals."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riverbed.plans import sentiment, text
+from riverbed.operators.sentiment import PlusOneIdf
+from riverbed.operators.text_forest import load_text_forest, score_in_blocks
+from riverbed.plans import sentiment
 from riverbed.sources.files import read_table
 
 
@@ -29,20 +33,40 @@ def test_split_pipeline_agrees_with_single(spark, small):
     assert out.filter(~F.col("agrees")).count() == 0
 
 
-def test_block_inference_does_not_depend_on_block_size(spark, small):
-    train = sentiment.training_frame(spark, small).select("id", "tweet", "label",
-                                                          text.letter_tokens("tweet").alias("tokens"))
-    model = sentiment.fit_linear_text_model(train)
-    one = {(r.id, round(r.p_positive, 12)) for r in sentiment.score_in_blocks(train, model, batch_size=1).collect()}
-    big = {(r.id, round(r.p_positive, 12)) for r in sentiment.score_in_blocks(train, model, batch_size=100_000).collect()}
-    assert one == big
-    assert all(0.0 <= p <= 1.0 for _, p in one)
-    tweets = train.select("id", "tweet").collect()
-    by_text = {}
-    scores = dict(one)
-    for r in tweets:
-        by_text.setdefault(r.tweet, set()).add(scores[r.id])
-    assert all(len(v) == 1 for t, v in by_text.items() if len({r.id for r in tweets if r.tweet == t}) == 1)
+def test_grid_search_and_block_inference(spark, small, tmp_path, monkeypatch):
+    fits, fit = [], PlusOneIdf._fit
+    monkeypatch.setattr(PlusOneIdf, "_fit", lambda self, data: fits.append(1) or fit(self, data))
+    path = str(tmp_path / "best")
+    grid = sentiment.sentiment_grid_search(spark, small, folds=2, trees=(3, 5), depths=(2, 4), max_dfs=(0.02, 1.0), model_path=path).collect()
+    assert len(fits) == 2 * 2 + 1  # for each fold and max_df, and for the best model
+    assert len(grid) == 8 and all(0.3 < r.mean_accuracy < 1 for r in grid)
+    best = max(grid, key=lambda r: (r.mean_accuracy, -r.num_trees, -r.max_depth, -r.max_df))
+    assert [r for r in grid if r.is_best] == [best]
+
+    rows = sentiment.grid_corpus(spark, small)
+    odd = spark.createDataFrame([(-1, 0, []), (-2, 0, None), (-3, 0, ["unheard"])], rows.schema)
+    model = load_text_forest(spark, path)
+    assert len(model.roots) == best.num_trees and model.depth == best.max_depth
+    scores = [sorted(map(tuple, score_in_blocks(rows.union(odd), model, batch_size=size).collect())) for size in (7, 100_000)]
+    assert scores[0] == scores[1]
+    own = PipelineModel.load(path).transform(rows.union(odd).withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>"))))
+    spark_scores = sorted(map(tuple, own.select("id", vector_to_array("probability")[1]).collect()))
+    assert [i for i, _ in scores[0]] == [i for i, _ in spark_scores]
+    assert max(abs(a - b) for (_, a), (_, b) in zip(scores[0], spark_scores)) < 1e-9
+    assert len({p for _, p in scores[0]}) > 3
+
+
+def test_models_on_held_out_texts(spark, medium):
+    rows = {r.model: r for r in sentiment.sentiment_model_holdout(spark, medium).collect()}
+    corpus = read_table(spark, medium, "tweet_corpus").count()
+    assert set(rows) == {"logistic", "forest"}
+    for r in rows.values():
+        assert r.true_positive + r.false_positive + r.true_negative + r.false_negative == r.tested
+        assert abs(r.accuracy - (r.true_positive + r.true_negative) / r.tested) < 1e-9
+        assert 0.15 * corpus < r.tested < 0.25 * corpus and 0.5 < r.area_under_roc < 1
+    a, b = rows["logistic"], rows["forest"]
+    assert a.tested == b.tested and a.true_positive + a.false_negative == b.true_positive + b.false_negative
+    assert a.accuracy >= 0.56
 
 
 def test_histogram_counts_every_row(spark, small):
