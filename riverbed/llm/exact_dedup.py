@@ -1,21 +1,24 @@
 """Exact duplicates by recipes of content-defined chunks.
 
-A text is cut where its own characters say so, each chunk becomes an identifier (its
-SHA-256 digest, which equal chunks share and different ones don't), and texts are equal
-when their ordered lists of identifiers are. Only these short lists are shuffled; no text
-leaves the task that read it.
+A text is cut where its own words say so. Equal chunks become one identifier, which is
+checked against the contents of all chunks: no two different ones may share it. Texts are
+equal when their ordered lists of identifiers are. So a chunk is moved once, however many
+texts hold it, and what is compared are short lists.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.storage import read_table, stored
+from riverbed.llm.storage import join_groups, read_table, stored
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
-#: A cut stands after a space with these letters around it: about once in a thousand characters of prose.
-CUT = r"(?<=[c-hC-Hs-uS-U][a-eA-Er-tR-T]\x20)(?=[a-eA-El-oL-O][e-nE-N][^\x20])"
+#: A cut stands where a word of eight characters is followed by one of two, about once in a
+#: hundred words of prose in any script, or after a sentence in scripts without spaces.
+CUT = r"(?<=\x20[^\x20]{8}\x20)(?=[^\x20]{2}\x20)|(?<=[\u3002\uFF01\uFF1F\u0964])"
 
 EXACT_GROUPS_SQL = r"""
 WITH t AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS body FROM documents),
@@ -25,16 +28,41 @@ FROM t JOIN g USING (body)
 """
 
 
-def chunk_recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def chunk_identifier(chunk: Column, attempt: int) -> Column:
+    """128 bits of a chunk as two numbers, others for every attempt."""
+    return F.array(F.xxhash64(F.lit(2 * attempt), chunk), F.xxhash64(F.lit(2 * attempt + 1), chunk))
+
+
+def normalized(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"),
+                       F.regexp_replace(F.coalesce(text_col, F.lit("")), WHITESPACE, " ").alias("body"))
+
+
+def verified_attempt(bodies: DataFrame, identify: Callable[[Column, int], Column]) -> int:
+    """The first attempt whose identifiers tell all different chunks of the corpus apart.
+
+    Equal chunks are put together, first within each task, and each is moved once.
+    """
+    chunks = bodies.select(F.explode(F.split("body", CUT)).alias("chunk"))
+    attempt = 0
+    while True:
+        distinct = chunks.select("chunk", identify(F.col("chunk"), attempt).alias("identifier")).distinct()
+        if distinct.groupBy("identifier").count().where("count > 1").isEmpty():
+            return attempt
+        attempt += 1
+
+
+def chunk_recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  identify: Callable[[Column, int], Column] = chunk_identifier) -> DataFrame:
     """``doc_id, recipe, text_sha256``: the ordered chunk identifiers of every whole text.
 
     Runs of white space count as one space; a null text counts as empty. A text without a
     cut is a single chunk.
     """
-    body = docs.select(F.col(id_col).alias("doc_id"),
-                       F.regexp_replace(F.coalesce(text_col, F.lit("")), WHITESPACE, " ").alias("body"))
-    return body.select("doc_id", F.transform(F.split("body", CUT), lambda c: F.unhex(F.sha2(c, 256))).alias("recipe"),
-                       F.sha2("body", 256).alias("text_sha256"))
+    bodies = normalized(docs, id_col, text_col)
+    attempt = verified_attempt(bodies, identify)
+    recipe = F.flatten(F.transform(F.split("body", CUT), lambda c: identify(c, attempt)))
+    return bodies.select("doc_id", recipe.alias("recipe"), F.sha2("body", 256).alias("text_sha256"))
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,7 +74,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     recipes = stored(chunk_recipes(docs, id_col, text_col), "recipes")
     groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    return join_groups(recipes, groups, "recipe", "group_size").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

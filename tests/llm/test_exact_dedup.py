@@ -1,6 +1,9 @@
 import hashlib
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from riverbed.llm import exact_dedup
 from tests.llm.corpus import SCHEMA, rows
 from tests.oracle import assert_same_rows
@@ -26,11 +29,31 @@ def test_null_ids_and_repeated_rows(spark):
 
 
 def test_long_texts_are_cut_by_content():
-    import random
-    text = " ".join(random.Random(5).choices(["the", "motion", "then", "shed", "or", "hence", "tenor", "les"], k=20_000))
-    cuts = [m.start() for m in re.finditer(exact_dedup.CUT, text)]
-    moved = [m.start() - 7 for m in re.finditer(exact_dedup.CUT, "inserts" + text)]
-    assert len(cuts) > 5 and set(cuts) <= set(moved)
+    latin, greek = (["the", "sentence", "to", "motions", "of", "hence"], ["και", "θάλασσες", "να", "άνεμος", "το"])
+    for words in (latin, greek):
+        text = " ".join(random.Random(5).choices(words, k=20_000))
+        cuts = [m.start() for m in re.finditer(exact_dedup.CUT, text)]
+        moved = [m.start() - 7 for m in re.finditer(exact_dedup.CUT, "inserts" + text)]
+        assert len(cuts) > 5 and set(cuts) <= set(moved)
+    assert len(re.split(exact_dedup.CUT, "漢字漢字。漢字！漢字")) == 3
+
+
+def test_identifiers_are_verified(spark):
+    """An identifier that different chunks share is given up."""
+    docs = spark.createDataFrame([(1, "ab"), (2, "cd"), (3, "ab")], "doc_id long, text string")
+
+    def weak_at_first(chunk, attempt):
+        return F.array(F.length(chunk).cast("long")) if attempt < 2 else exact_dedup.chunk_identifier(chunk, attempt)
+
+    recipes = {r["doc_id"]: r["recipe"] for r in exact_dedup.chunk_recipes(docs, identify=weak_at_first).collect()}
+    assert recipes[1] == recipes[3] != recipes[2]
+
+
+def test_one_text_in_very_many_documents(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.concat(F.lit("own "), "id")).otherwise("common").alias("text"))
+    out = exact_dedup.exact_groups(docs)
+    assert out.groupBy("group_size", "kept").count().orderBy("group_size", "kept").collect() == [(1, True, 2000), (4000, False, 3999), (4000, True, 1)]
+    assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
 
 
 def test_keeps_columns_and_one_document_of_each_group(spark):
