@@ -9,6 +9,7 @@ so a distinct word is looked up once for each batch of texts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cmp_to_key
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.storage import read_table, stored, unused_name
+from riverbed.llm.storage import read_table, unused_name
 from riverbed.llm.words import group_sums, ragged, slices, spaced_bytes, words_of
 
 NGRAMS = (2, 3, 4)
@@ -137,43 +138,61 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
         return None
     languages = sorted(counts)
     place = {lang: i for i, lang in enumerate(languages)}
-    rows = rows.sort_by([("lang", "ascending")]).combine_chunks()
+    rows = rows.combine_chunks()
     labels = np.array([place[x] for x in rows["lang"].to_pylist()])
     buckets, shares = rows["buckets"].combine_chunks(), rows["shares"].combine_chunks()
     pairs = [(np.asarray(b.values), np.asarray(s.values)) for b, s in zip(buckets, shares)]
+
+    def compare(i: int, j: int) -> int:
+        a, b = ((int(labels[k]), pairs[k][0].tobytes(), pairs[k][1].tobytes()) for k in (i, j))
+        return (a > b) - (a < b)
+
     # The order that tasks end in must not change the model.
-    order = sorted(range(len(pairs)), key=lambda i: (labels[i], pairs[i][0].tobytes(), pairs[i][1].tobytes()))
+    order = sorted(range(len(pairs)), key=cmp_to_key(compare))
     return fit(languages, labels[order], [pairs[i] for i in order])
 
 
+def named_languages(model: Model, texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and acceptance of every text; ``known`` says which have a letter."""
+    languages, scores, bias, sharpness, threshold = model
+    distinct, codes, starts = words_of(texts)
+    logits = np.zeros((len(texts), len(languages)))
+    if len(codes):
+        each, ngrams = np.zeros((len(languages), len(distinct))), np.zeros(len(distinct))
+        for buckets, owners in ngram_buckets(distinct):
+            ngrams += np.bincount(owners, minlength=len(distinct))
+            for k in range(len(languages)):
+                each[k] += np.bincount(owners, scores[buckets, k], minlength=len(distinct))
+        size = np.maximum(group_sums(ngrams[codes], starts), 1)
+        for k in range(len(languages)):
+            logits[:, k] = group_sums(each[k][codes], starts) / size
+    logits = (logits + bias) * sharpness
+    certainty = np.exp(logits - logits.max(1, keepdims=True))
+    certainty /= certainty.sum(1, keepdims=True)
+    best, names = certainty.max(1), np.array(languages, dtype=object)[certainty.argmax(1)]
+    return np.where(known, names, UNKNOWN), np.where(known, best, 0.0), known & (best >= threshold)
+
+
 def predictor(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, scores, bias, sharpness, threshold = model.value
         for part in (p for b in batches for p in slices(b, "text")):
-            distinct, codes, starts = words_of(part.column("text"))
-            logits = np.zeros((len(part), len(languages)))
-            if len(codes):
-                each, ngrams = np.zeros((len(languages), len(distinct))), np.zeros(len(distinct))
-                for buckets, owners in ngram_buckets(distinct):
-                    ngrams += np.bincount(owners, minlength=len(distinct))
-                    for k in range(len(languages)):
-                        each[k] += np.bincount(owners, scores[buckets, k], minlength=len(distinct))
-                size = np.maximum(group_sums(ngrams[codes], starts), 1)
-                for k in range(len(languages)):
-                    logits[:, k] = group_sums(each[k][codes], starts) / size
-            logits = (logits + bias) * sharpness
-            certainty = np.exp(logits - logits.max(1, keepdims=True))
-            certainty /= certainty.sum(1, keepdims=True)
-            known = np.asarray(part.column("has_letter"))
-            best = certainty.max(1)
-            names = np.array(languages, dtype=object)[certainty.argmax(1)]
-            yield pa.record_batch([part.column("doc_id"), pa.array(np.where(known, names, UNKNOWN), pa.string()),
-                                   pa.array(np.where(known, best, 0.0)), pa.array(known & (best >= threshold))],
+            names, scores, accepted = named_languages(model.value, part.column("text"), np.asarray(part.column("has_letter")))
+            yield pa.record_batch([part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
                                   ["doc_id", "lang_pred", "score", "accepted"])
 
     return predict
 
 
+def accepted_rows(model, letter: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows whose language is accepted, without the column ``letter``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            accepted = named_languages(model.value, part.column("text"), np.asarray(part.column(letter)))[2]
+            yield part.filter(pa.array(accepted)).select([n for n in part.schema.names if n != letter])
+
+    return keep
+
+
 def identify_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id, lang_pred, score, accepted`` for every row, from its whole text alone.
 
@@ -204,14 +223,13 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language the model rejects, all columns kept.
 
-    Texts that are null or have no letter go. If no row has both a text and a language,
-    there is no model to reject anything, and all rows stay. Rows repeated under one id stay
-    if any of them is accepted.
+    Rows are judged where they are read, each by its own text. Texts that are null or have no
+    letter go. If no row has both a text and a language, there is no model to reject
+    anything, and all rows stay.
     """
     model = train_language_model(docs)
     if model is None:
         return docs
-    kept_id = unused_name(docs, "accepted_id")
-    kept = identify_languages(docs, model).where("accepted").select(F.col("doc_id").alias(kept_id)).distinct()
-    kept = stored(kept, "accepted")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept[kept_id]), "left_semi")
+    letter = unused_name(docs, "has_letter")
+    judged = docs.withColumn(letter, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return judged.mapInArrow(accepted_rows(docs.sparkSession.sparkContext.broadcast(model), letter), docs.schema)
