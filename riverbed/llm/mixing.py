@@ -20,8 +20,6 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 4096
 #: Rows of one source that are put in order together.
 RUN_ROWS = 20_000
-#: Words of the mix that one task writes.
-TASK_WORDS = 4 << 20
 #: Steps of the golden-ratio sequence in whole numbers: exact, and the same on every machine.
 CIRCLE = 1 << 31
 GOLDEN_STEP = 1327217885
@@ -162,8 +160,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A document comes as many times as the mix takes it, to the nearest whole number, so an
     over-represented source loses documents and an under-represented one repeats them.
-    Each copy stands where the schedule has its first slot: partitions follow each other in
-    slot order, and so do the rows in them. Documents without a word are not taken. Rows
+    A partition holds its copies in the order of the schedule's slots, so each written file is
+    in proportion from beginning to end; no text is moved for it again. Documents without a word are not taken. Rows
     repeated under one id are taken together.
     """
     taken = words_taken(docs)
@@ -172,8 +170,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     copies = stored(taken.where("taken > 0").groupBy(F.col("doc_id").alias(mixed_id)).agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"), F.array(*begins).alias(slots))
         .where("copies > 0").select(mixed_id, F.slice(slots, F.lit(1), F.col("copies")).alias(slots)), "copies")
-    last = copies.agg(F.max(F.array_max(slots))).first()[0] or 0
-    tasks = (last + 1) * BLOCK_WORDS // TASK_WORDS + 1
     placed = docs.join(copies, docs["doc_id"].eqNullSafe(copies[mixed_id])).withColumn(slot, F.explode(slots))
-    in_order = placed.repartitionById(tasks, F.expr(f"cast({slot} * {tasks} div {last + 1} as int)"))
-    return in_order.sortWithinPartitions(slot, mixed_id).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return placed.sortWithinPartitions(slot, mixed_id).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -89,6 +89,11 @@ def test_mixed_documents_keep_slot_order_and_columns(spark):
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     taken = {r["doc_id"]: r for r in mixing.words_taken(docs).where("taken > 0").collect()}
-    ids = [r["doc_id"] for r in mixed.collect()]
     want = sorted((slot, i) for i, r in taken.items() for slot in r["slots"][:int(r["taken"] / r["size"] + 0.5)])
-    assert ids == [i for _, i in want]
+    parts = {}
+    for r in mixed.withColumn("part", F.spark_partition_id()).collect():
+        parts.setdefault(r["part"], []).append(r["doc_id"])
+    assert sorted(i for ids in parts.values() for i in ids) == sorted(i for _, i in want)
+    for ids in parts.values():  # each copy finds its slot after that of the row before it
+        left = iter(want)
+        assert all(any(i == doc for _, i in left) for doc in ids)
