@@ -102,10 +102,10 @@ def frequency_classes(counted: DataFrame) -> np.ndarray:
     parts = counted.where("segment IS NOT NULL").select("segment", "counters", F.floor(F.rand(7) * 256).alias("batch"))
     kind = "segment int, counters binary"
     sums = parts.groupBy("segment", "batch").applyInArrow(add_counters, kind).groupBy("segment").applyInArrow(add_counters, kind)
-    total = np.zeros((SEGMENTS, SLOTS // SEGMENTS), np.uint32)
+    classes = np.zeros((SEGMENTS, SLOTS // SEGMENTS), np.uint8)
     for row in sums.collect():
-        total[row["segment"]] = np.frombuffer(zlib.decompress(row["counters"]), np.uint32)
-    return np.ceil(np.log2(total.ravel() + 1.0)).astype(np.uint8)
+        classes[row["segment"]] = np.ceil(np.log2(np.frombuffer(zlib.decompress(row["counters"]), np.uint32) + 1.0))
+    return classes.ravel()
 
 
 class Keys(NamedTuple):
