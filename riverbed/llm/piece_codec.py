@@ -30,6 +30,8 @@ BASE = np.uint64(0x100000001B3)
 NONE = -1
 #: A word longer than this times the number of words of its length is merged on its own.
 LONG = 8
+#: Text that is encoded at once; in more text, words repeat more often and are searched once.
+SLICE_BYTES = 4 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -275,7 +277,7 @@ def decode_pieces(v: Vocabulary, encoded: pa.ListArray) -> pa.Array:
 def codec(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary.value
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", SLICE_BYTES)):
             ids = encode_texts(v, part.column("text"))
             same = pc.equal(decode_pieces(v, ids), pc.replace_substring(pc.fill_null(part.column("text"), ""), SPACE, " "))
             yield pa.record_batch([part.column("doc_id"), ids, pc.list_value_length(ids).cast(pa.int64()), same],
