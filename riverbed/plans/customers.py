@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.changes import STATE_COLUMNS, change_state, parse_changes, snapshot_state
-from riverbed.plans.changes import dedupe_redeliveries
+from riverbed.plans.changes import CDC_CHANGE_PARSE_SQL, dedupe_redeliveries
 from riverbed.sources.files import read_table
 from riverbed.workspace import fresh_dir
 
@@ -39,6 +39,28 @@ def refresh_customer_segments(spark: SparkSession, folder: str, table: str) -> D
     return spark.table(table)
 
 
+def address_trace(customers: DataFrame, captured: DataFrame) -> DataFrame:
+    """For each customer whose e-mail address captured changes carry, how many do, and how many of them are of another id.
+
+    A delete carries the address that was there before. Customers' addresses count without
+    outer spaces and in lower case; blank ones match nothing.
+    """
+    carried = F.when(F.col("op") == "d", F.col("before_email")).otherwise(F.col("after_email"))
+    changes = captured.select(F.col("id").alias("changed_id"), F.lower(F.trim(carried)).alias("address"))
+    own = F.when(F.trim("email") != "", F.lower(F.trim("email")))
+    # Changes of one address and id are counted before the join, so a busy address is one row of it.
+    counts = changes.groupBy("address", "changed_id").agg(F.count(F.lit(1)).alias("changes"))
+    return customers.join(counts, own == F.when(F.col("address") != "", F.col("address"))).groupBy("id").agg(
+        F.sum("changes").alias("changes"),
+        F.sum(F.when(F.col("changed_id") == F.col("id"), 0).otherwise(F.col("changes"))).cast("bigint").alias("of_others"))
+
+
+def customer_address_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured changes that carry the address of a customer of the snapshot, to find addresses in use by several."""
+    captured, _ = parse_changes(dedupe_redeliveries(read_table(spark, folder, "cdc_messages")))
+    return address_trace(read_table(spark, folder, "shop_customers"), captured)
+
+
 def product_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity of every catalogue product in every month of the order history, with its trend.
 
@@ -111,3 +133,11 @@ join (select x.product_id, x.month, max(y.quantity) as top from q x join q y on
       and y.month between x.month - interval 1 month and x.month + interval 2 month group by all) n
   on n.product_id = a.product_id and n.month = a.month
 """
+
+CUSTOMER_ADDRESS_TRACE_SQL = f"""
+with changes as ({CDC_CHANGE_PARSE_SQL})
+select s.id, count(*) as changes, count(*) filter (where c.id is distinct from s.id) as of_others
+from shop_customers s join changes c
+  on nullif(lower(trim(s.email)), '') = lower(trim(case when c.op = 'd' then c.before_email else c.after_email end))
+group by s.id
+"""
