@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens
-from riverbed.operators.sequences import MID, PID, POS, number_rows
+from riverbed.operators.sequences import POS, number_rows
 from riverbed.operators.sentiment import (binary_label, class_probability, featurizer_stages, classifier_stages,
                                           fitted_labels, forest_pipeline, labels_by_frequency, logistic_pipeline, positive_flag,
                                           tfidf_stages, weighted_forest)
@@ -110,7 +110,7 @@ def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = FOLD_SEE
     """
     keyed = df.withColumn("__rand", F.xxhash64(*df.columns, F.lit(seed)))
     numbered = number_rows(keyed, label, ["__rand"])
-    return numbered.withColumn("fold", (F.col(POS) % folds).cast("int")).drop("__rand", POS, PID, MID)
+    return numbered.select(*df.columns, (F.col(POS) % folds).cast("int").alias("fold"))
 
 
 def grid_accuracies(data: DataFrame, settings: list[tuple[int, int, float]], folds: int, parallelism: int) -> list[float]:

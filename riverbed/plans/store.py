@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.relational import approx_lower_median, latest_per_key, top_k
-from riverbed.operators.sequences import POS, neighbours, number_rows, running_max
+from riverbed.operators.sequences import number_rows, over_segments, ranked
 from riverbed.sources.files import parquet_roundtrip, read_table
 from riverbed.workspace import fresh_dir
 
@@ -112,23 +112,19 @@ def orders_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity two orders ahead (null past the end) and behind (0 before the start), first,
     last-so-far (date peers included) and last quantity of each purchaser's history.
 
-    Positions come from ``number_rows`` (range partitioning splits a hot purchaser), the
-    first and last quantities ride along with its per-segment offsets, and the two
-    neighbours are gathered by (purchaser, position). The last quantity among date peers
-    is an aggregate per (purchaser, date) joined back on that pair.
+    A hot purchaser's history is split over tasks, which exchange only the two orders at
+    each edge. The last quantity among date peers is an aggregate per (purchaser, date)
+    joined back on that pair.
     """
     orders = _orders(spark, folder).select("id", "purchaser", "order_date", "quantity")
     numbered = number_rows(orders, "purchaser", HISTORY_ORDER, carry=["quantity"])
-    near = neighbours(numbered, "purchaser", ["quantity", "id", "order_date", "__first_quantity", "__last_quantity"],
-                      [0, 2, -2])
+    near = over_segments(numbered, "purchaser", 2, {
+        "lead2": lambda history: F.lead("quantity", 2).over(history),
+        "lag2": lambda history: F.lag("quantity", 2, 0).over(history)})
     peers = orders.groupBy("purchaser", "order_date").agg(F.max_by("quantity", "id").alias("last_so_far"))
-    out = near.join(peers, (near["purchaser"] == peers["purchaser"]) & (near["order_date@0"] == peers["order_date"]))
-    return out.select(
-        F.col("id@0").alias("id"), near["purchaser"],
-        F.col("quantity@2").alias("lead2"),
-        F.when(F.col(POS) >= 2, F.col("quantity@-2")).otherwise(F.lit(0)).cast("int").alias("lag2"),
-        F.col("__first_quantity@0").alias("first_qty"), F.col("last_so_far"),
-        F.col("__last_quantity@0").alias("last_qty"))
+    return near.join(peers, ["purchaser", "order_date"]).select(
+        "id", "purchaser", "lead2", "lag2", F.col("__first_quantity").alias("first_qty"), "last_so_far",
+        F.col("__last_quantity").alias("last_qty"))
 
 
 #: Row frames of ``orders_row_frames``: column name -> (start, end); None is unbounded.
@@ -142,55 +138,26 @@ ROW_FRAMES = {
 def orders_row_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum quantity over twelve row frames of each purchaser's ordered history.
 
-    Bounded frames are maxima of the neighbours at offsets -2..2. Frames open at one end
-    use the running maximum from the start (prefix) and from the end (suffix) at a
-    neighbouring position: (U, k) is the prefix at position + k (the last position when
-    beyond it), (k, U) the suffix at position + k (the first when before it), and (U, U)
-    is the larger of the prefix and the suffix at the row itself. No step keys a shuffle
-    or a window by purchaser alone.
+    A frame open at one end is the larger of its part in the task's own segment of the
+    history and the maximum of the segments beyond that end.
     """
     orders = _orders(spark, folder).select("id", "purchaser", "order_date", "quantity")
-    numbered = number_rows(orders, "purchaser", HISTORY_ORDER)
-    runs = running_max(numbered, "purchaser", "quantity", keep=["id"])
-    near = neighbours(runs, "purchaser", ["quantity", "__prefix", "__suffix", "id"], [-2, -1, 0, 1, 2])
-
-    def q(o):
-        return F.col(f"quantity@{o}")
-
-    whole = F.greatest(F.col("__prefix@0"), F.col("__suffix@0"))
-    frames = {
-        "m_2p_0": F.greatest(q(-2), q(-1), q(0)),
-        "m_2p_u": F.coalesce(F.col("__suffix@-2"), F.col("__suffix@-1"), whole),
-        "m_1p_2f": F.greatest(q(-1), q(0), q(1), q(2)),
-        "m_2p_1p": F.greatest(q(-2), q(-1)),
-        "m_1f_2f": F.greatest(q(1), q(2)),
-        "m_u_0": F.col("__prefix@0"),
-        "m_0_0": q(0),
-        "m_0_1f": F.greatest(q(0), q(1)),
-        "m_0_u": F.col("__suffix@0"),
-        "m_u_1p": F.col("__prefix@-1"),
-        "m_u_1f": F.coalesce(F.col("__prefix@1"), F.col("__prefix@0")),
-        "m_u_u": whole,
-    }
-    return near.select(F.col("id@0").alias("id"), *[frames[n].cast("int").alias(n) for n in ROW_FRAMES])
+    numbered = number_rows(orders, "purchaser", HISTORY_ORDER, peaks=["quantity"])
 
+    def frame(start: int | None, end: int | None):
+        rows = (Window.unboundedPreceding if start is None else start, Window.unboundedFollowing if end is None else end)
+        beyond = [F.col("__before_quantity")] * (start is None) + [F.col("__after_quantity")] * (end is None)
+        return lambda history: F.greatest(F.max("quantity").over(history.rowsBetween(*rows)), *beyond, F.lit(None))
 
-def product_weight_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank, dense rank, relative rank, cumulative share and quartile of products by weight.
+    frames = over_segments(numbered, "purchaser", 2, {name: frame(*bounds) for name, bounds in ROW_FRAMES.items()})
+    return frames.select("id", *[F.col(name).cast("int").alias(name) for name in ROW_FRAMES])
 
-    The catalogue is a bounded lookup table, so a window over all of it runs in one task.
-    """
-    products = _products(spark, folder).select("id", "weight")
-    by_weight = Window.orderBy(F.asc_nulls_first("weight"))
-    by_weight_id = Window.orderBy(F.asc_nulls_first("weight"), F.asc("id"))
-    return products.select(
-        "id", "weight",
-        F.rank().over(by_weight).cast("int").alias("rank"),
-        F.dense_rank().over(by_weight).cast("int").alias("dense_rank"),
-        F.percent_rank().over(by_weight).alias("pct_rank"),
-        F.cume_dist().over(by_weight).alias("cume"),
-        F.ntile(4).over(by_weight_id).cast("int").alias("quartile"),
-    )
+
+def product_weight_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank, dense rank, relative rank, cumulative share and quartile of products by weight."""
+    ranks = ranked(_products(spark, folder).select("id", "weight"), "weight", "id", 4)
+    return ranks.select("id", "weight", F.col("rank").cast("int"), F.col("dense_rank").cast("int"), "pct_rank", "cume",
+                        F.col("tile").cast("int").alias("quartile"))
 
 
 def top_products_by_weight(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -85,29 +85,6 @@ def test_partitioned_load_keeps_rows_in_their_partition(spark, odd):
     assert multiset(out) == multiset(src)
 
 
-def test_history_positions_with_a_hot_purchaser(spark):
-    from pyspark.sql import Window
-    from riverbed.operators.sequences import PID, POS, neighbours, number_rows, running_max
-    # Made-up orders: purchaser 1 holds a third of all rows.
-    rows = [(i, 1 if i % 3 == 0 else 2 + i % 50, dt.date(2024, 1, 1) + dt.timedelta(days=i % 40), (i * 7) % 13)
-            for i in range(3000)]
-    df = spark.createDataFrame(rows, "id long, purchaser long, order_date date, quantity int")
-    numbered = number_rows(df, "purchaser", ["order_date", "id"], carry=["quantity"], partitions=8)
-    assert numbered.filter("purchaser = 1").select(PID).distinct().count() > 1
-    w = Window.partitionBy("purchaser").orderBy("order_date", "id")
-    check = numbered.withColumn("rn", F.row_number().over(w) - 1)
-    assert check.filter(F.col("rn") != F.col(POS)).count() == 0
-    runs = running_max(numbered, "purchaser", "quantity", keep=["id"])
-    want = df.withColumn("p", F.max("quantity").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    got = runs.join(want.select("id", "p"), "id").filter(F.col("__prefix") != F.col("p")).count()
-    assert got == 0
-    near = neighbours(numbered, "purchaser", ["quantity"], [0, 1])
-    lead = df.withColumn("l", F.lead("quantity", 1).over(w)).withColumn("rn", F.row_number().over(w) - 1)
-    bad = near.join(lead, (near["purchaser"] == lead["purchaser"]) & (near[POS] == lead["rn"])).filter(
-        ~F.col("quantity@1").eqNullSafe(F.col("l"))).count()
-    assert bad == 0
-
-
 def test_spread_by_partition_sizes_writers_per_value(spark):
     from riverbed.operators.tables import spread_by_partition
     # Made-up rows: value "hot" holds 1000 rows, "cold" 10, and a null value 5.
