@@ -206,27 +206,40 @@ def audit(ledger: DataFrame, ods: DataFrame, hub: DataFrame, sat: DataFrame, sat
 # ---- whole loads ----------------------------------------------------------------------
 
 class VaultStore:
-    """Append-only vault tables kept as Parquet folders under one root."""
+    """Append-only vault tables kept as Parquet folders under one root.
+
+    The raw history and its quarantine have a folder for each staged file, so a load reads
+    only what its own files left there, however long the history is.
+    """
 
     TABLES = ("ledger", "ods", "quarantine", "hub", "sat", "sat2")
+    BY_FILE = ("ods", "quarantine")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.schemas = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame | None:
+    def read(self, table: str, files: list[int] | None = None) -> DataFrame | None:
+        """A table, or only what it holds of some ``files``; None if nothing was ever written."""
+        schema = self.schemas.get(table)
         try:
-            return self.spark.read.parquet(self.path(table))
+            rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(table))
         except Exception as e:
             # A table that was never written has no folder yet.
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return None
             raise
+        if table in self.BY_FILE:
+            rows = rows.select(*[F.col(c).cast("bigint") if c == "file_id" else c for c in ODS_COLUMNS])
+        return rows if files is None else rows.where(F.col("file_id").isin(files))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(table))
+        self.schemas[table] = rows.schema
+        by = ["file_id"] if table in self.BY_FILE else []
+        rows.write.mode("append").partitionBy(*by).parquet(self.path(table))
 
     def load_file(self, stage_file: DataFrame, newest_only: bool = False) -> None:
         """Load one staged file into ledger, ODS, hub and both satellites, in that order.
@@ -236,17 +249,16 @@ class VaultStore:
         """
         self.append("ledger", new_ledger_rows(stage_file, self.read("ledger")))
         ledger = self.read("ledger")
-        rows, quarantine = new_ods_rows(stage_file, ledger, self.read("ods"))
+        # One id for each business date of the load.
+        files = [r[0] for r in ledger.join(stage_file.select("business_dt"), "business_dt", "left_semi").select("file_id").collect()]
+        rows, quarantine = new_ods_rows(stage_file, ledger, self.read("ods", files))
         self.append("ods", rows)
-        q_old = self.read("quarantine")
-        if q_old is not None:
-            quarantine = quarantine.join(q_old.select("file_id", "dt", BUSINESS_KEY).distinct(),
-                                         ["file_id", "dt", BUSINESS_KEY], "left_anti")
+        known = self.read("quarantine", files)
+        if known is not None:
+            quarantine = quarantine.join(known.select("file_id", "dt", BUSINESS_KEY).distinct(),
+                                         ["file_id", "dt", BUSINESS_KEY], "left_anti").select(*ODS_COLUMNS)
         self.append("quarantine", quarantine)
-        batch_dates = stage_file.select("business_dt").distinct()
-        ods_batch = self.read("ods").join(
-            ledger.join(batch_dates, "business_dt", "left_semi").select("file_id"),
-            "file_id", "left_semi")
+        ods_batch = self.read("ods", files)
         self.append("hub", new_hub_rows(ods_batch, self.read("hub")))
         self.append("sat", PLAN_FACT.new_rows(ods_batch, self.read("sat"), newest_only))
         self.append("sat2", BP_PPR.new_rows(ods_batch, self.read("sat2"), newest_only))

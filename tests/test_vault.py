@@ -79,3 +79,18 @@ def test_newest_only_option_appends_a_return_to_an_older_value(spark, tmp_path):
     for d in sorted({r.business_dt for r in st.select("business_dt").distinct().collect()}):
         store.load_file(st.filter(F.col("business_dt") == d), newest_only=True)
     assert store.read("sat").count() == 3
+
+
+def test_a_load_reads_only_its_own_part_of_the_history(spark, tmp_path):
+    store = VaultStore(spark, str(tmp_path / "vault"))
+    store.load_file(stage(spark))
+    again = VaultStore(spark, store.root).read("ods", [2])
+    assert {r.file_id for r in again.collect()} == {2}
+    scans = again._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in scans and "PartitionFilters: []" not in scans
+
+
+def test_loading_nothing_leaves_empty_tables(spark, tmp_path):
+    store = VaultStore(spark, str(tmp_path / "vault"))
+    store.load_file(stage(spark).limit(0))
+    assert set(store.counts().values()) == {0} and store.read("ods").isEmpty()
