@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import prefix_before
-from riverbed.operators.relational import lower_median, null_safe_join
+from riverbed.operators.relational import bounded_broadcast, lower_median, null_safe_join
 
 
 def crime_types(codes: DataFrame, code_col: str = "code", name_col: str = "name") -> DataFrame:
@@ -85,3 +85,35 @@ def district_profile(incidents: DataFrame, codes: DataFrame, top_types: int = 3,
         "district", F.col("crimes_total").cast("bigint").alias("crimes_total"), "crimes_monthly",
         "frequent_crime_types", "lat", "lng",
     )
+
+
+def has_position(lat: Column, long: Column) -> Column:
+    """Whether coordinates lie on the globe; -1.0 stands for an unknown one."""
+    return lat.between(-90, 90) & long.between(-180, 180) & (lat != -1.0) & (long != -1.0)
+
+
+def repaired_positions(placed: DataFrame, unplaced: DataFrame) -> DataFrame:
+    """Both kinds of rows, the unplaced ones with the mean position of placed ones nearby.
+
+    Placed rows are never joined: they are summed per district and area, street or the whole
+    district, and only the unplaced rows look these means up.
+    """
+    def filled(name: str) -> Column:
+        return F.trim(name) != ""
+
+    basis = F.when(filled("reporting_area"), F.lit("area")).when(filled("street"), F.lit("street"))
+    place = F.when(filled("reporting_area"), F.col("reporting_area")).when(filled("street"), F.col("street"))
+    kinds = [("area", F.col("reporting_area")), ("street", F.col("street")), ("district", F.lit(""))]
+    marks = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in kinds]))
+    means = (placed.filter(filled("district")).select(F.col("district").alias("of"), "lat", "long", marks)
+             .filter("name IS NOT NULL").groupBy("of", "kind", "name").agg(F.avg("lat").alias("mean_lat"), F.avg("long").alias("mean_long")))
+    near = bounded_broadcast(means.filter("kind <> 'district'"))
+    whole = bounded_broadcast(means.filter("kind = 'district'").select(
+        F.col("of").alias("whole"), F.col("mean_lat").alias("whole_lat"), F.col("mean_long").alias("whole_long")))
+    found = (unplaced.join(near, (F.col("district") == F.col("of")) & (basis == F.col("kind")) & (place == F.col("name")), "left")
+             .join(whole, F.col("district") == F.col("whole"), "left"))
+    repaired = found.select(
+        "incident_number", "offense_code", "district", F.coalesce("mean_lat", "whole_lat").alias("lat"),
+        F.coalesce("mean_long", "whole_long").alias("long"),
+        F.coalesce("kind", F.when(F.col("whole").isNotNull(), F.lit("district")), F.lit("none")).alias("basis"))
+    return placed.select("incident_number", "offense_code", "district", "lat", "long", F.lit("reported").alias("basis")).unionByName(repaired)

@@ -7,7 +7,7 @@ with a checkpoint, so a restarted job neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.relational import top_k, top_k_per_group
@@ -170,6 +170,46 @@ def edit_top_channels_live(spark: SparkSession, folder: str, out: str | None = N
     return live_top_channels(stream, out or fresh_dir(spark, "edit-top-live"))
 
 
+#: A longer pause between two edits of a user starts a new session.
+SESSION_PAUSE_MS = 30 * 60_000
+
+
+def user_sessions(edits: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
+    """Working sessions of each user; edits that share a ``diffurl`` count once.
+
+    Edits of one clock interval as long as the pause always share a session, so they are
+    summed first. The window over a user then has a row for each interval, however many
+    edits the user made.
+    """
+    bytes_changed = F.coalesce("bytechange", F.lit(0)).cast("long")
+    edits = edits.select("username", "createdat", "channel", "wikipage", "diffurl", bytes_changed.alias("bytes")).dropDuplicates(["diffurl"])
+    slots = (edits.groupBy("username", F.floor(F.col("createdat") / pause_ms).alias("slot"), "channel", "wikipage")
+             .agg(F.min("createdat").alias("first"), F.max("createdat").alias("last"), F.count(F.lit(1)).alias("edits"), F.sum("bytes").alias("bytes")))
+    history = Window.partitionBy("username").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(history) > pause_ms, F.lit(True))
+    begins = (slots.groupBy("username", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+              .withColumn("opened", F.when(opens, F.col("first")))
+              .select("username", "slot", F.last("opened", ignorenulls=True).over(history).alias("session")))
+    pages = slots.join(begins, ["username", "slot"]).groupBy("username", "session", "channel", "wikipage").agg(
+        F.max("last").alias("last"), F.sum("edits").alias("edits"), F.sum("bytes").alias("bytes"))
+    return pages.groupBy("username", "session").agg(
+        F.max("last").alias("last"), F.sum("edits").alias("edits"), F.count(F.lit(1)).alias("pages"), F.sum("bytes").alias("bytes")).select(
+        "username", F.timestamp_millis("session").alias("session_start"), F.timestamp_millis("last").alias("session_end"), "edits", "pages", "bytes")
+
+
+def edit_user_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Sessions of human editors on the edit stream, late edits included.
+
+    The stream lands its edits under ``<out>/edits``, each once; sessions are formed from all
+    that has landed, so a late edit can extend a session or join two. Started again with the
+    same ``out``, the stream continues after the last file it read.
+    """
+    out = out or fresh_dir(spark, "edit-sessions")
+    stream = non_bot(_edits_stream(spark, folder)).select("username", "createdat", "channel", "wikipage", "diffurl", "bytechange")
+    append_to_parquet(stream, f"{out}/edits", f"{out}/checkpoint")
+    return user_sessions(spark.read.parquet(f"{out}/edits"))
+
+
 def latest_edit_per_page(spark: SparkSession, folder: str) -> DataFrame:
     """Newest edit per page (ties by rowtime, then diffurl) and the page's edit count, in
     one aggregation with map-side combining."""
@@ -209,6 +249,15 @@ select wikipage, createdat, channel, username, diffurl, bytechange, edits from (
 where rn = 1
 """
 
+EDIT_USER_SESSIONS_SQL = """
+with e as (select distinct on (diffurl) * from wiki_edits where isbot <> true),
+g as (select *, coalesce(createdat - lag(createdat) over (partition by username order by createdat) > 1800000, true)::int as opens from e),
+s as (select *, sum(opens) over (partition by username order by createdat) as session from g)
+select username, make_timestamptz(min(createdat) * 1000) as session_start, make_timestamptz(max(createdat) * 1000) as session_end,
+       count(*) as edits, count(distinct {'c': channel, 'p': wikipage}) as pages, sum(coalesce(bytechange, 0))::bigint as bytes
+from s group by username, session
+"""
+
 EDIT_WINDOW_COUNTS_SQL = """
 with t as (select make_timestamptz(createdat * 1000) as ts, channel from wiki_edits),
 w as (select time_bucket(interval 1 minute, ts) as window_start, channel from t)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.incidents import crime_types, district_profile
+from riverbed.operators.incidents import crime_types, district_profile, has_position, repaired_positions
 from riverbed.operators.relational import top_k_per_group
 from riverbed.sources.files import csv_header_scan, read_table, single_file_sink
 
@@ -145,6 +145,18 @@ def top_streets_per_district(spark: SparkSession, folder: str, k: int = 3) -> Da
     return best.select("district", F.col("position").cast("int").alias("position"), "street", "incidents")
 
 
+def incident_location_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every incident row with a position: its own, or the mean of the usable ones around it.
+
+    A row without usable coordinates is matched by its reporting area or, without one, by its
+    street, within its district; failing that, by its district alone. ``basis`` tells which.
+    """
+    rows = read_table(spark, folder, "incidents").select(
+        "incident_number", "offense_code", "district", "lat", "long", "reporting_area", "street")
+    usable = F.coalesce(has_position(F.col("lat"), F.col("long")), F.lit(False))
+    return repaired_positions(rows.filter(usable), rows.filter(~usable))
+
+
 # DuckDB statements of the same results, used by the tests as independent oracles.
 
 CRIME_TYPE_EXTRACT_SQL = """
@@ -251,3 +263,21 @@ select d.district, year(j.occurred)::int as year, month(j.occurred)::int as mont
        max(floor((epoch(j.received_at) - epoch(j.occurred)) / 86400)) filter (j.late)::bigint as longest_delay_days
 from (select distinct incident_number, district from incidents) d join j using (incident_number) group by all
 """
+
+INCIDENT_LOCATION_REPAIR_SQL = """
+with i as (select *, coalesce(lat between -90 and 90 and long between -180 and 180 and lat <> -1 and long <> -1, false) as placed,
+                  nullif(trim(district), '') is not null as in_district,
+                  case when trim(reporting_area) <> '' then 'area' when trim(street) <> '' then 'street' end as kind from incidents),
+p as (select * from i where placed and in_district),
+a as (select district, reporting_area, avg(lat) as lat, avg(long) as long from p group by all),
+s as (select district, street, avg(lat) as lat, avg(long) as long from p group by all),
+d as (select district, avg(lat) as lat, avg(long) as long from p group by all)
+select i.incident_number, i.offense_code, i.district,
+       case when placed then i.lat else coalesce(a.lat, s.lat, d.lat) end as lat,
+       case when placed then i.long else coalesce(a.long, s.long, d.long) end as long,
+       case when placed then 'reported' when a.lat is not null then 'area' when s.lat is not null then 'street'
+            when d.lat is not null then 'district' else 'none' end as basis
+from i left join a on i.kind = 'area' and i.district = a.district and i.reporting_area = a.reporting_area
+       left join s on i.kind = 'street' and i.district = s.district and i.street = s.street
+       left join d on i.district = d.district
+"""
