@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.baskets import bought_together
 from riverbed.operators.changes import STATE_COLUMNS, change_state, parse_changes, snapshot_state
 from riverbed.plans.changes import CDC_CHANGE_PARSE_SQL, dedupe_redeliveries
 from riverbed.sources.files import read_table
@@ -55,6 +56,11 @@ def address_trace(customers: DataFrame, captured: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("changed_id") == F.col("id"), 0).otherwise(F.col("changes"))).cast("bigint").alias("of_others"))
 
 
+def product_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products to recommend beside each catalogue product, by the customers who bought both."""
+    return bought_together(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "shop_products"))
+
+
 def customer_address_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Captured changes that carry the address of a customer of the snapshot, to find addresses in use by several."""
     captured, _ = parse_changes(dedupe_redeliveries(read_table(spark, folder, "cdc_messages")))
@@ -141,3 +147,14 @@ from shop_customers s join changes c
   on nullif(lower(trim(s.email)), '') = lower(trim(case when c.op = 'd' then c.before_email else c.after_email end))
 group by s.id
 """
+
+PRODUCT_BOUGHT_TOGETHER_SQL = """
+with b as (select distinct purchaser, product_id from shop_orders where product_id in (select id from shop_products)),
+n as (select product_id, count(*) as buyers from b group by product_id),
+p as (select x.product_id, y.product_id as other_id, count(*) as customers
+      from b x join b y on x.purchaser is not distinct from y.purchaser and x.product_id <> y.product_id group by all),
+s as (select p.*, customers / (n.buyers + o.buyers - customers) as similarity
+      from p join n on n.product_id = p.product_id join n o on o.product_id = p.other_id),
+r as (select *, row_number() over (partition by product_id order by similarity desc, other_id) as rank from s)
+select product_id, rank::int as rank, other_id, customers, similarity from r where rank <= 5
+"""
