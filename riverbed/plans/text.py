@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens, space_tokens, whitespace_tokens
+from riverbed.operators.best_value import with_beaten_by
 from riverbed.operators.sentiment import NUM_FEATURES, binary_label
 from riverbed.sources.files import parse_json_lines, read_table
 from riverbed.streaming.runner import complete_mode_writer, foreach_batch, table_stream
@@ -162,6 +163,17 @@ def wine_json_ingest(spark: SparkSession, folder: str, out_path: str | None = No
     return spark.read.parquet(f"{out}/records")
 
 
+def wine_best_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reviewed wine with the number of wines of its variety that are better value for money.
+
+    Repeated lines are one wine. Records without variety, points or price don't take part.
+    """
+    records = wine_json_ingest(spark, folder).dropna(subset=["variety", "points", "price"])
+    wines = records.drop("line_id").distinct()
+    return with_beaten_by(records, wines, "variety", "points", "price").select(
+        "line_id", "variety", "title", "points", "price", "beaten_by")
+
+
 def word_count_stream(stream: DataFrame, text_col: str = "tweet") -> DataFrame:
     """Running count of space-separated tokens (complete-mode aggregate)."""
     return stream.select(F.explode(space_tokens(text_col)).alias("token")).groupBy("token").agg(
@@ -244,3 +256,12 @@ select id, list_transform(
     lambda t: case when suffix(t, 'ingly') and length(t) - 5 >= 3 then left(t, length(t) - 5) when suffix(t, 'edly') and length(t) - 4 >= 3 then left(t, length(t) - 4) when suffix(t, 'ing') and length(t) - 3 >= 3 then left(t, length(t) - 3) when suffix(t, 'ed') and length(t) - 2 >= 3 then left(t, length(t) - 2) when suffix(t, 'ly') and length(t) - 2 >= 3 then left(t, length(t) - 2) when suffix(t, 'es') and length(t) - 2 >= 3 then left(t, length(t) - 2) when suffix(t, 's') and length(t) - 1 >= 3 then left(t, length(t) - 1) else t end) as tokens
 from tweet_corpus
 """
+
+WINE_BEST_VALUE_SQL = f"""
+with r as (select * from ({WINE_JSON_INGEST_SQL}) where variety is not null and points is not null and price is not null),
+w as (select distinct * exclude (line_id) from r)
+select line_id, variety, title, points, price,
+       (select count(*) from w where w.variety = r.variety and w.points >= r.points and w.price <= r.price
+                                 and (w.points > r.points or w.price < r.price)) as beaten_by
+from r
+"""
