@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from riverbed.operators.changes import (CHANGE_COLUMNS, STATE_COLUMNS, apply_changes, change_state, live_rows,
                                         newest_state, parse_changes, snapshot_state)
 from riverbed.sources.files import read_table
-from riverbed.streaming.runner import foreach_batch, table_stream
+from riverbed.streaming.runner import MAX_BATCHES, foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
 
 def _change_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return table_stream(spark, folder, "cdc_messages", max_files_per_trigger=1)
+    return table_stream(spark, folder, "cdc_messages", max_batches=MAX_BATCHES)
 
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:

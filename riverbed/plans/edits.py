@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.relational import top_k, top_k_per_group
 from riverbed.sources.files import read_table
-from riverbed.streaming.runner import append_to_parquet, foreach_batch, table_stream
+from riverbed.streaming.runner import MAX_BATCHES, append_to_parquet, foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
 ENGLISH_CHANNEL = "#en.wikipedia"
@@ -51,7 +51,7 @@ def index_rows(lang_edits: DataFrame) -> DataFrame:
 
 
 def _edits_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return table_stream(spark, folder, "wiki_edits", max_files_per_trigger=1)
+    return table_stream(spark, folder, "wiki_edits", max_batches=MAX_BATCHES)
 
 
 def edit_nonbot_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from riverbed.functions.text import letter_tokens, space_tokens, whitespace_toke
 from riverbed.operators.best_value import with_beaten_by
 from riverbed.operators.sentiment import NUM_FEATURES, binary_label
 from riverbed.sources.files import parse_json_lines, read_table
-from riverbed.streaming.runner import complete_mode_writer, foreach_batch, table_stream
+from riverbed.streaming.runner import MAX_BATCHES, complete_mode_writer, foreach_batch, table_stream
 from riverbed.workspace import fresh_dir
 
 WINE_SCHEMA = T.StructType([
@@ -183,7 +183,7 @@ def word_count_stream(stream: DataFrame, text_col: str = "tweet") -> DataFrame:
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts over the corpus read as a stream; the final table, most frequent first."""
     out = fresh_dir(spark, "word-count")
-    stream = table_stream(spark, folder, "tweet_corpus", max_files_per_trigger=1).select("tweet")
+    stream = table_stream(spark, folder, "tweet_corpus", max_batches=MAX_BATCHES).select("tweet")
     foreach_batch(word_count_stream(stream), complete_mode_writer(out), output_mode="complete")
     return spark.read.parquet(out).orderBy(F.desc("count"), F.asc("token"))
 

@@ -16,19 +16,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.workspace import fresh_dir
 
+#: Micro-batches in which a run works off the files of a table.
+MAX_BATCHES = 4
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_batches: int | None = None) -> DataFrame:
     """Read the Parquet table ``<folder>/<name>.parquet`` as a file stream.
 
     The table may be a single file or a folder of part files; as a glob, the path takes both.
     Without a declared schema the table's own schema is taken from its footer (no data pass).
+    With ``max_batches`` the files there now are dealt over so many micro-batches at most: each
+    has a fixed cost and may write a whole state again, so their number must not grow with the table.
     """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     if schema is None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_batches:
+        files = len(spark.read.schema(schema).parquet(path).inputFiles())
+        reader = reader.option("maxFilesPerTrigger", max(1, -(-files // max_batches)))
     return reader.parquet(f"{folder.rstrip('/')}/{name}.[p]arquet")
 
 

@@ -4,7 +4,9 @@ rows, watermark windows stay within the late-row bounds."""
 from pyspark.sql import functions as F
 
 from riverbed.plans import edits
+from riverbed.plans.text import stream_word_count
 from riverbed.sources.files import read_table
+from riverbed.streaming.runner import foreach_batch, table_stream
 
 
 def multiset(df):
@@ -68,3 +70,11 @@ def test_late_rows_join_open_windows_and_are_dropped_after_emission(spark, tmp_p
     assert got[(base, "#de")] == 2               # late, but its window was still open: counted
     assert sorted(got) == [(base + i * minute, "#de") for i in range(30)] + [(base + 31 * minute, "#de")]
     assert all(n == 1 for k, n in got.items() if k != (base, "#de"))   # the row after emission was dropped
+
+
+def test_batches_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    folder, sizes = str(tmp_path), []
+    spark.range(0, 90, numPartitions=9).selectExpr("concat('word ', id % 3) AS tweet").write.parquet(f"{folder}/tweet_corpus.parquet")
+    foreach_batch(table_stream(spark, folder, "tweet_corpus", max_batches=4), lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [30, 30, 30]
+    assert [tuple(r) for r in stream_word_count(spark, folder).collect()] == [("word", 90), ("0", 30), ("1", 30), ("2", 30)]
