@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens, space_tokens, whitespace_tokens
 from riverbed.operators.best_value import with_beaten_by
+from riverbed.operators.relational import bounded_broadcast
 from riverbed.operators.sentiment import NUM_FEATURES, binary_label
 from riverbed.sources.files import parse_json_lines, read_table
 from riverbed.streaming.runner import MAX_BATCHES, complete_mode_writer, foreach_batch, table_stream
@@ -58,9 +59,9 @@ def tfidf(docs: DataFrame, doc_keys: list[str], tokens_col: str, max_df: float =
 
     Terms found in more than ``max_df`` of the documents are dropped before normalizing.
     Term frequencies and document frequencies are two aggregations; the document
-    frequency table joins back on the term. It is derived data, so no hint is forced:
-    AQE broadcasts it when its measured size is small and otherwise keeps the shuffle
-    join, splitting hot terms.
+    frequency table, a row for each term, joins back on the term. Where it is measured to be
+    small it is broadcast, so the terms stay with their documents and are not shuffled, neither
+    for the join nor for the norm. Otherwise it is a shuffle join, in which AQE splits hot terms.
     """
     n = docs.count()
     terms = docs.select(*doc_keys, F.explode(tokens_col).alias("term"))
@@ -68,7 +69,8 @@ def tfidf(docs: DataFrame, doc_keys: list[str], tokens_col: str, max_df: float =
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     if max_df < 1.0:
         df_ = df_.filter(F.col("df") / F.lit(n) <= max_df)
-    weighted = tf.join(df_, "term").withColumn(
+    df_ = df_.persist()  # measured first, then joined
+    weighted = tf.join(bounded_broadcast(df_), "term").withColumn(
         "raw", F.col("tf") * (F.log((1 + F.lit(n)) / (1 + F.col("df"))) + 1))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*doc_keys)))
     return weighted.withColumn("weight", F.col("raw") / norm).drop("raw")

@@ -81,3 +81,14 @@ def test_corpus_stem_keeps_order_and_uses_table(spark):
     assert list(got[1]) == ["run", "dog", "run"] and list(got[2]) == [] and list(got[3]) == []
     by_fn = {r.id: list(r.tokens) for r in corpus_stem(docs, "tokens", stem_fn=lambda t: t[:3]).collect()}
     assert by_fn[1] == ["run", "dog", "run"]
+
+
+def test_tfidf_terms_stay_with_their_documents(spark):
+    docs = spark.createDataFrame([(1, ["word", "other"]), (2, ["word"])], "id int, tokens array<string>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weights = text.tfidf(docs, ["id"], "tokens")
+        assert "BroadcastHashJoin" in weights._jdf.queryExecution().executedPlan().toString()
+        assert {(r.id, r.term, r.df) for r in weights.collect()} == {(1, "word", 2), (1, "other", 1), (2, "word", 2)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
