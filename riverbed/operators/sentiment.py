@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 1000
+#: Rows that one task holds while a forest is fitted; each takes a number for every feature then.
+FIT_ROWS = 50_000
 POSITIVE_LABEL = "1"
 
 
@@ -64,6 +66,19 @@ def forest_pipeline(labels: list[str], num_trees: int = 10, seed: int = 7) -> Pi
     return Pipeline(stages=featurizer_stages() + classifier_stages(labels, num_trees, seed))
 
 
+def dealt_for_forest(rows: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """The training rows in partitions of about ``fit_rows``, the same ones in the same order each time.
+
+    A forest keeps every row as a dense array, many times larger than its text, so partitions
+    that suit the files that are read are too large for it. A fit depends on the order of rows.
+    """
+    tasks = -(-rows.count() // fit_rows)
+    if tasks < 2:
+        return rows
+    numbered = rows.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.repartition(tasks, "__row").sortWithinPartitions("__row").drop("__row")
+
+
 def fitted_labels(model: PipelineModel) -> list[str]:
     """Labels of the (first) fitted StringIndexer, in index order."""
     for stage in model.stages:

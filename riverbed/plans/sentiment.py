@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens
 from riverbed.operators.sequences import POS, number_rows
-from riverbed.operators.sentiment import (binary_label, class_probability, featurizer_stages, classifier_stages,
+from riverbed.operators.sentiment import (binary_label, class_probability, dealt_for_forest, featurizer_stages, classifier_stages,
                                           fitted_labels, forest_pipeline, labels_by_frequency, logistic_pipeline, positive_flag,
                                           tfidf_stages, weighted_forest)
 from riverbed.operators.text_forest import load_text_forest, score_in_blocks
@@ -57,7 +57,7 @@ def sentiment_train_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_forest(spark: SparkSession, folder: str, model_path: str | None = None) -> tuple[PipelineModel, str]:
     path = model_path or fresh_dir(spark, "model-forest")
-    train = training_frame(spark, folder)
+    train = dealt_for_forest(training_frame(spark, folder))
     model = forest_pipeline(labels_by_frequency(train), seed=FOREST_SEED).fit(train)
     return save_and_reload(model, path), path
 

@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riverbed.operators.sentiment import PlusOneIdf
+from riverbed.operators.sentiment import PlusOneIdf, dealt_for_forest
 from riverbed.operators.text_forest import load_text_forest, score_in_blocks
 from riverbed.plans import sentiment
 from riverbed.sources.files import read_table
@@ -113,3 +113,12 @@ def test_folds_are_stratified(spark, small):
         counts.setdefault(r.label, []).append(r["count"])
     for per_fold in counts.values():
         assert len(per_fold) == 3 and max(per_fold) - min(per_fold) <= 1
+
+
+def test_forest_rows_are_dealt_evenly_and_alike(spark):
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("id", "'same text' AS tweet")
+    assert dealt_for_forest(rows, 3000) is rows
+    first, second = (dealt_for_forest(rows, 500).withColumn("part", F.spark_partition_id()).collect() for _ in range(2))
+    assert first == second and sorted(r.id for r in first) == list(range(3000))
+    sizes = [sum(r.part == p for r in first) for p in range(6)]
+    assert sum(sizes) == 3000 and max(sizes) < 700
