@@ -81,13 +81,14 @@ def sentiment_split_model(spark: SparkSession, folder: str) -> DataFrame:
     The single pipeline's probability is computed first and carried along as a column,
     so the chained halves score the very same rows without any join.
     """
-    train = training_frame(spark, folder)
+    rows = training_frame(spark, folder)
+    train = dealt_for_forest(rows)
     feat = save_and_reload(Pipeline(stages=featurizer_stages()).fit(train), fresh_dir(spark, "model-featurizer"))
     labels = fitted_labels(feat)
     clf = save_and_reload(Pipeline(stages=classifier_stages(labels, seed=FOREST_SEED)).fit(feat.transform(train)),
                           fresh_dir(spark, "model-classifier"))
     single = forest_pipeline(labels_by_frequency(train), seed=FOREST_SEED).fit(train)
-    base = forest_scores(single, train).select("id", "tweet", "label", "label_text",
+    base = forest_scores(single, rows).select("id", "tweet", "label", "label_text",
                                                F.col("p_positive").alias("p_single"))
     chained = clf.transform(feat.transform(base)).withColumn(
         "p_positive", class_probability("probability", fitted_labels(feat)))
