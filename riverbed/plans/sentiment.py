@@ -182,7 +182,7 @@ def sentiment_model_holdout(spark: SparkSession, folder: str) -> DataFrame:
     rows = training_frame(spark, folder)
     train, test = rows.filter(~held), rows.filter(held)
     logistic = logistic_scores(logistic_pipeline().fit(train), test).withColumn("predicted", F.col("prediction").cast("int"))
-    forest = forest_scores(forest_pipeline(labels_by_frequency(train), seed=FOREST_SEED).fit(train), test).withColumn(
+    forest = forest_scores(forest_pipeline(labels_by_frequency(train), seed=FOREST_SEED).fit(dealt_for_forest(train)), test).withColumn(
         "predicted", F.col("predicted_label"))
     # Without bins every distinct score is a point of the curve.
     curve = BinaryClassificationEvaluator(rawPredictionCol="p_positive", labelCol="label", metricName="areaUnderROC", numBins=0)
