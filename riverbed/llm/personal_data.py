@@ -42,8 +42,6 @@ HINT = r"(?i)(?:phone|tel|call|fax|mobile|mail|contact|write)[^\p{L}]*$"
 COUNTRY_CODE = r"\+[0-9]{0,3}[\x20().-]*$"
 #: Code points of context on either side.
 AROUND = 24
-#: Examples that the trees are fitted on, chosen by a hash.
-TRAINING_SPANS = 20_000
 #: Share of the false examples that may pass the threshold, and of the true ones that may fail it.
 FALSE_SHARE, MISSED_SHARE = 0.001, 0.05
 DATE = r"^(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:(?:19|20)[0-9]{2}|[0-9]{2}))$"
@@ -127,17 +125,16 @@ def with_features(spans: DataFrame) -> DataFrame:
 def fit_judge(examples: DataFrame) -> tuple[PipelineModel, float] | None:
     """Boosted trees on ``FEATURES`` and ``label``, and the score from which a span is personal data.
 
-    None where the examples are all true or all false.
+    A fifth of the examples, chosen by a hash, sets the score; the trees learn from all others.
+    None where those are all true or all false.
     """
-    sample = stored(examples.select(*FEATURES, "label", F.xxhash64("row", "start", "end").alias("order"))
-                    .orderBy("order").limit(TRAINING_SPANS), "examples")
-    parts = F.pmod("order", F.lit(5))
-    if sample.where(parts > 0).select("label").distinct().count() < 2:
+    parts = F.pmod(F.xxhash64("row", "start", "end"), F.lit(5))
+    if examples.where(parts > 0).select("label").distinct().count() < 2:
         return None
     inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(inputs.transform(sample.where(parts > 0)))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(inputs.transform(examples.where(parts > 0)))
     judge = PipelineModel([inputs, trees])
-    kept = judged(judge, sample.where(parts == 0))
+    kept = judged(judge, examples.where(parts == 0))
     false, true = kept.agg(F.percentile(F.when(F.col("label") == 0, F.col("chance")), F.lit(1 - FALSE_SHARE)),
                            F.percentile(F.when(F.col("label") == 1, F.col("chance")), F.lit(MISSED_SHARE))).first()
     above_false = nextafter(false, 1.0) if false is not None else 0.5

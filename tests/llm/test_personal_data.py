@@ -59,3 +59,12 @@ def test_finds_looser_formats_however_many_there_are(spark):
 
 def test_empty_table(spark):
     assert personal_data.personal_data_report(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    seen, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
+    values = [f"CAST(id % {7 + i} AS double) AS {name}" for i, name in enumerate(personal_data.FEATURES)]
+    examples = spark.range(30_000).selectExpr("id AS row", "0L AS start", "9L AS end", *values, "CAST(id % 7 > 3 AS double) AS label")
+    assert personal_data.fit_judge(examples) is not None
+    assert 23_000 < seen[0] < 25_000  # all but the fifth that sets the threshold
