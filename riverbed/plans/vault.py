@@ -102,11 +102,18 @@ def run_incremental(spark: SparkSession, stage: DataFrame, store: VaultStore) ->
     return store.counts()
 
 
+def by_staged_file(stage: DataFrame) -> DataFrame:
+    """The staged rows with a folder for each business date, so that loading a file reads only its own rows."""
+    path = fresh_dir(stage.sparkSession, "stage-files")
+    spread_by_partition(stage, ["business_dt"]).write.partitionBy("business_dt").parquet(path)
+    return stage.sparkSession.read.schema(stage.schema).parquet(path).select(*stage.columns)
+
+
 def vault_full_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Whole incremental run over all staged files, then the same run again: table sizes
     after each (equal, since a rerun adds nothing)."""
     store = VaultStore(spark, root or fresh_dir(spark, "vault"))
-    stage = _stage(spark, folder)
+    stage = by_staged_file(_stage(spark, folder))
     first = run_incremental(spark, stage, store)
     second = run_incremental(spark, stage, store)
     rows = [(t, first[t], second[t]) for t in ("ledger", "ods", "hub", "sat", "sat2")]

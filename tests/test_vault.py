@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from riverbed.operators.vault import BP_PPR, PLAN_FACT, VaultStore, current_view, hub_from, new_ledger_rows, ods_rows
+from riverbed.plans.vault import by_staged_file
 
 STAGE = "business_dt date, dt date, plant_product_id string, plan decimal(18,5), fact decimal(18,5), bp decimal(18,5), ppr decimal(18,5)"
 
@@ -94,3 +95,12 @@ def test_loading_nothing_leaves_empty_tables(spark, tmp_path):
     store = VaultStore(spark, str(tmp_path / "vault"))
     store.load_file(stage(spark).limit(0))
     assert set(store.counts().values()) == {0} and store.read("ods").isEmpty()
+
+
+def test_loading_a_file_reads_only_its_rows(spark):
+    stage = spark.range(0, 40, numPartitions=2).selectExpr("date_add(DATE'2024-01-01', CAST(id % 4 AS int)) AS business_dt", "id AS plan")
+    files = by_staged_file(stage)
+    assert files.dtypes == stage.dtypes and sorted(files.collect()) == sorted(stage.collect())
+    one = files.where("business_dt = DATE'2024-01-02'")
+    assert {r[0].split("business_dt=")[1][:10] for r in one.select(F.input_file_name()).collect()} == {"2024-01-02"}
+    assert "PartitionFilters: [isnotnull(business_dt" in one._jdf.queryExecution().executedPlan().toString()
