@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Numbers in a block's feature matrix.
 MATRIX_SIZE = 1 << 22
@@ -66,13 +67,37 @@ def term_weights(model: TextForest, tokens: pa.ListArray) -> tuple[np.ndarray, n
     return text, term, weight / length[text]
 
 
+def cut_back(model: TextForest, depth: int) -> TextForest:
+    """The forest as it would be had its trees stopped growing at ``depth``.
+
+    As in every fitted tree, two leaves of one node that predict the same label become one.
+    """
+    inner = model.left != np.arange(len(model.left))
+    levels, at = [], model.roots
+    for _ in range(min(depth, model.depth)):
+        levels.append(at[inner[at]])
+        at = np.concatenate([model.left[levels[-1]], model.right[levels[-1]]])
+    leaf = np.ones(len(inner), bool)
+    for at in reversed(levels):
+        left, right = model.left[at], model.right[at]
+        leaf[at] = leaf[left] & leaf[right] & ((model.positive[left] > 0.5) == (model.positive[right] > 0.5))
+    own = np.arange(len(leaf))
+    return model._replace(threshold=np.where(leaf, np.inf, model.threshold), left=np.where(leaf, own, model.left),
+                          right=np.where(leaf, own, model.right), depth=min(depth, model.depth))
+
+
 def positive_shares(model: TextForest, tokens: pa.ListArray) -> np.ndarray:
     """The forest's probability of label 1 for every list of tokens; a null list is an empty text."""
+    return shares_by_trees(model, tokens, (len(model.roots),))[:, 0]
+
+
+def shares_by_trees(model: TextForest, tokens: pa.ListArray, trees: tuple[int, ...]) -> np.ndarray:
+    """``positive_shares`` of the forests that the first ``trees`` trees make, a column for each number."""
     text, term, weight = term_weights(model, tokens)
     place = np.minimum(np.searchsorted(model.features, term), len(model.features) - 1)
     used = model.features[place] == term
     text, place, weight = text[used], place[used], weight[used]
-    scores, rows = np.empty(len(tokens)), max(1, MATRIX_SIZE // max(len(model.features), len(model.roots)))
+    scores, rows = np.empty((len(tokens), len(trees))), max(1, MATRIX_SIZE // max(len(model.features), len(model.roots)))
     for start in range(0, len(tokens), rows):
         stop = min(start + rows, len(tokens))
         mine = slice(*np.searchsorted(text, (start, stop)))
@@ -81,7 +106,9 @@ def positive_shares(model: TextForest, tokens: pa.ListArray) -> np.ndarray:
         node, row = np.tile(model.roots, (stop - start, 1)), np.arange(stop - start)[:, None]
         for _ in range(model.depth):
             node = np.where(values[row, model.feature[node]] <= model.threshold[node], model.left[node], model.right[node])
-        scores[start:stop] = model.positive[node].mean(1)
+        votes = model.positive[node]
+        for i, n in enumerate(trees):
+            scores[start:stop, i] = votes[:, :n].mean(1)
     return scores
 
 
@@ -99,3 +126,25 @@ def score_in_blocks(df: DataFrame, model: TextForest, tokens_col: str = "tokens"
 
     kind = df.schema[key_col].dataType.simpleString()
     return df.select(key_col, tokens_col).mapInArrow(blocks, f"{key_col} {kind}, p_positive double")
+
+
+def accuracies(df: DataFrame, model: TextForest, trees: tuple[int, ...], depths: tuple[int, ...]) -> dict[tuple[int, int], float]:
+    """Share of the rows (``label, tokens``) that the first so many trees, cut back to a depth, label rightly.
+
+    The keys are (trees, depth). All these forests score a text in the same pass.
+    """
+    shipped = df.sparkSession.sparkContext.broadcast([cut_back(model, d) for d in depths])
+    places = [(n, d) for d in depths for n in trees]
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            label = np.asarray(part.column(0))[:, None] == 1
+            shares = np.concatenate([shares_by_trees(m, part.column(1), trees) for m in shipped.value], axis=1)
+            right = ((shares > 0.5) == label).sum(0)
+            yield pa.record_batch([pa.array(np.arange(len(places))), pa.array(right), pa.array(np.full(len(places), len(part)))],
+                                  ["place", "right", "rows"])
+
+    found = df.select("label", "tokens").mapInArrow(hits, "place long, right long, rows long").groupBy("place").agg(
+        F.sum("right") / F.sum("rows")).collect()
+    shipped.unpersist()
+    return {places[place]: share for place, share in found}

@@ -1,9 +1,7 @@
 """Sentiment model jobs: training, saving, reloading, tuning and scoring on the corpus."""
 
-from multiprocessing.pool import ThreadPool
-
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +9,10 @@ from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens
 from riverbed.operators.sequences import POS, number_rows
-from riverbed.operators.sentiment import (binary_label, class_probability, dealt_for_forest, featurizer_stages, classifier_stages,
-                                          fitted_labels, forest_pipeline, labels_by_frequency, logistic_pipeline, positive_flag,
-                                          tfidf_stages, weighted_forest)
-from riverbed.operators.text_forest import load_text_forest, score_in_blocks
+from riverbed.operators.sentiment import (FIT_ROWS, NUM_FEATURES, binary_label, class_probability, classifier_stages,
+                                          dealt_for_forest, featurizer_stages, fitted_labels, forest_pipeline, labels_by_frequency,
+                                          logistic_pipeline, positive_flag, tfidf_stages, weighted_forest)
+from riverbed.operators.text_forest import accuracies, load_text_forest, score_in_blocks
 from riverbed.sources.files import read_table
 from riverbed.streaming.runner import append_to_parquet, foreach_batch
 from riverbed.workspace import fresh_dir
@@ -114,31 +112,36 @@ def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = FOLD_SEE
     return numbered.select(*df.columns, (F.col(POS) % folds).cast("int").alias("fold"))
 
 
-def grid_accuracies(data: DataFrame, settings: list[tuple[int, int, float]], folds: int, parallelism: int) -> list[float]:
+def fitted_text_forest(features: PipelineModel, rows: DataFrame, trees: int, depth: int, path: str) -> None:
+    """Fit a forest to ``rows`` under fitted ``features`` and save both as one pipeline at ``path``."""
+    # Every row is held as a number for each term.
+    dealt = dealt_for_forest(rows.select("label", "tokens"), max(1, FIT_ROWS * NUM_FEATURES // max(1, len(features.stages[0].vocabulary))))
+    forest = weighted_forest(trees, depth, FOREST_SEED).fit(features.transform(dealt).select("label", "features"))
+    PipelineModel([*features.stages, forest]).write().overwrite().save(path)
+
+
+def grid_accuracies(data: DataFrame, settings: list[tuple[int, int, float]], folds: int) -> list[float]:
     """Mean accuracy over the folds for every (trees, depth, max_df) setting of a TF-IDF random forest.
 
-    ``data`` has ``label, tokens, fold``. Features depend on the fold and ``max_df`` alone, so
-    they are fitted once for each and shared by the forests, ``parallelism`` of which are
-    fitted at a time.
+    ``data`` has ``label, tokens, fold``. Trees of a forest don't depend on each other, nor a
+    tree's upper levels on the lower ones. So for each fold and ``max_df`` one forest of the
+    most trees and the largest depth is fitted, and the others are its first trees, cut back.
+    A larger ``max_df`` that keeps no further term gives the same features, so the same forests.
     """
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    spark = data.sparkSession
+    trees, depths, max_dfs = (tuple(sorted(set(values))) for values in zip(*settings))
     total = dict.fromkeys(settings, 0.0)
     for fold in range(folds):
         train, test = data.filter(F.col("fold") != fold), data.filter(F.col("fold") == fold)
-        for max_df in sorted({s[2] for s in settings}):
+        terms, found = None, {}
+        for max_df in max_dfs:
             features = Pipeline(stages=tfidf_stages("tokens", max_df)).fit(train)
-            train_rows, test_rows = (features.transform(d).select("label", "features").persist() for d in (train, test))
-
-            def accuracy(setting: tuple[int, int, float]) -> float:
-                model = weighted_forest(setting[0], setting[1], FOREST_SEED).fit(train_rows)
-                return evaluator.evaluate(model.transform(test_rows))
-
-            own = [s for s in settings if s[2] == max_df]
-            with ThreadPool(parallelism) as pool:
-                for setting, found in zip(own, pool.map(accuracy, own)):
-                    total[setting] += found / folds
-            train_rows.unpersist()
-            test_rows.unpersist()
+            if len(features.stages[0].vocabulary) != terms:
+                terms, path = len(features.stages[0].vocabulary), fresh_dir(spark, "model-grid-fold")
+                fitted_text_forest(features, train, max(trees), max(depths), path)
+                found = accuracies(test, load_text_forest(spark, path), trees, depths)
+            for setting in (s for s in settings if s[2] == max_df):
+                total[setting] += found[setting[:2]] / folds
     return [total[s] for s in settings]
 
 
@@ -146,7 +149,7 @@ def grid_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return training_frame(spark, folder).select("id", "label", letter_tokens("tweet").alias("tokens"))
 
 
-def sentiment_grid_search(spark: SparkSession, folder: str, folds: int = 3, parallelism: int = 4,
+def sentiment_grid_search(spark: SparkSession, folder: str, folds: int = 3,
                           trees: tuple[int, ...] = GRID_TREES, depths: tuple[int, ...] = GRID_DEPTHS,
                           max_dfs: tuple[float, ...] = GRID_MAX_DF, model_path: str | None = None) -> DataFrame:
     """Three-fold cross-validation of TF-IDF + random forest over 18 settings.
@@ -157,11 +160,11 @@ def sentiment_grid_search(spark: SparkSession, folder: str, folds: int = 3, para
     """
     data = stratified_folds(grid_corpus(spark, folder), "label", folds).select("label", "tokens", "fold").persist()
     settings = [(t, d, float(m)) for t in trees for d in depths for m in max_dfs]
-    scores = grid_accuracies(data, settings, folds, parallelism)
+    scores = grid_accuracies(data, settings, folds)
     best = max(range(len(settings)), key=lambda i: (scores[i], -i))
     num_trees, depth, max_df = settings[best]
-    model = Pipeline(stages=[*tfidf_stages("tokens", max_df), weighted_forest(num_trees, depth, FOREST_SEED)]).fit(data)
-    model.write().overwrite().save(model_path or fresh_dir(spark, "model-grid-best"))
+    features = Pipeline(stages=tfidf_stages("tokens", max_df)).fit(data)
+    fitted_text_forest(features, data, num_trees, depth, model_path or fresh_dir(spark, "model-grid-best"))
     data.unpersist()
     rows = [(m, t, d, scores[i], i == best) for i, (t, d, m) in enumerate(settings)]
     schema = "max_df double, num_trees int, max_depth int, mean_accuracy double, is_best boolean"

@@ -1,12 +1,12 @@
 """Sentiment models: laws and quality thresholds on the corpus, split versus single
 pipeline, block-size independence of batch inference, histogram totals."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riverbed.operators.sentiment import PlusOneIdf, dealt_for_forest
-from riverbed.operators.text_forest import load_text_forest, score_in_blocks
+from riverbed.operators.sentiment import PlusOneIdf, dealt_for_forest, tfidf_stages
+from riverbed.operators.text_forest import accuracies, cut_back, load_text_forest, score_in_blocks
 from riverbed.plans import sentiment
 from riverbed.sources.files import read_table
 
@@ -56,6 +56,27 @@ def test_grid_search_and_block_inference(spark, small, tmp_path, monkeypatch):
     assert len({p for _, p in scores[0]}) > 3
 
 
+def test_one_forest_serves_all_its_smaller_settings(spark, small, monkeypatch):
+    fits, forest = [], sentiment.weighted_forest
+    monkeypatch.setattr(sentiment, "weighted_forest", lambda *args: fits.append(args[:2]) or forest(*args))
+    grid = sentiment.sentiment_grid_search(spark, small, folds=2, trees=(2, 4), depths=(2, 3), max_dfs=(0.9, 1.0)).collect()
+    assert fits[:-1] == [(4, 3)] * 2  # no term is in 90 % of the texts, so both bounds give the same features
+    assert len(grid) == 8 and len({(r.num_trees, r.max_depth, r.mean_accuracy) for r in grid}) == 4
+
+
+def test_cut_back_forest_equals_one_fitted_to_that_depth(spark, small, tmp_path):
+    rows = sentiment.grid_corpus(spark, small)
+    features = Pipeline(stages=tfidf_stages("tokens", 1.0)).fit(rows)
+    for depth in (2, 5):
+        sentiment.fitted_text_forest(features, rows, 6, depth, str(tmp_path / str(depth)))
+    low, high = (load_text_forest(spark, str(tmp_path / str(depth))) for depth in (2, 5))
+    scores = [score_in_blocks(rows, model).toPandas().sort_values("id")["p_positive"] for model in (low, cut_back(high, 2), high)]
+    assert abs(scores[0].values - scores[1].values).max() < 1e-12 < abs(scores[0].values - scores[2].values).max()
+    own = PipelineModel.load(str(tmp_path / "2")).transform(rows)
+    found = accuracies(rows, high, (3, 6), (2, 5))
+    assert len(found) == 4 and abs(found[6, 2] - accuracy(own, "prediction")) < 1e-12
+
+
 def test_models_on_held_out_texts(spark, medium):
     rows = {r.model: r for r in sentiment.sentiment_model_holdout(spark, medium).collect()}
     corpus = read_table(spark, medium, "tweet_corpus").count()
