@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.operators.centre_fit import fit_centres
+from riverbed.operators import centre_fit
+from riverbed.operators.centre_fit import fit_centres, one_pass
 from riverbed.operators.serving import centroid_models, score_vectors
 from riverbed.plans.serving import centroid_model_refit, route_input, vector_events
 from riverbed.sources.files import read_table
@@ -60,3 +61,34 @@ def test_refit_serves_as_a_new_model(spark, small, tmp_path):
     later = events.withColumn("model_id", F.lit(new.pop())).withColumn("timestamp", F.current_timestamp() + F.expr("interval 1 hour"))
     counts = {int(r.prediction): r["count"] for r in score_vectors(later, models).groupBy("prediction").count().collect()}
     assert {k: counts[k] for k in (1, 2, 3, 4)} == {r.cluster_id: r.vectors for r in fitted} or len(vectors) < events.count()
+
+
+def test_a_pass_gives_the_blocks_of_vectors_together(spark):
+    df = spark.range(0, 42_000, numPartitions=2).selectExpr("array(id % 100D, id % 7D) AS vector", "2L AS n")
+    found = one_pass(df, {0: [(10.0, 1.0), (80.0, 1.0)], 5: [(0.0, 0.0), (0.0, 0.0)]}, 2)
+    assert {s: set(c) for s, c in found.items()} == {0: {0, 1}, 5: {0}}  # of equal centres the first has all vectors
+    # Vectors at 45 are equally near to both.
+    assert [found[0][i]["vectors"] for i in (0, 1)] == [46 * 840, 54 * 840]
+    only = found[5][0]
+    assert only["vectors"] == 84_000 and only["mean"] == pytest.approx([49.5, 3.0])
+    assert only["cost"] == pytest.approx(840 * sum(x * x for x in range(100)) + 12_000 * sum(y * y for y in range(7)))
+    assert tuple(only["farthest"]["vector"]) == (99.0, 6.0)
+
+
+def test_passes_run_in_few_tasks(spark, monkeypatch):
+    tasks, run = [], centre_fit.one_pass
+    monkeypatch.setattr(centre_fit, "one_pass", lambda points, *args: tasks.append(points.rdd.getNumPartitions()) or run(points, *args))
+    df = spark.range(0, 500, numPartitions=2).selectExpr("array(id % 100D, id % 7D) AS vector")
+    assert sum(c.vectors for c in fit_centres(df, [])) == 500
+    assert set(tasks) == {1}
+
+
+def test_evenly_spread_vectors_settle_in_few_passes(spark, monkeypatch):
+    passes, run = [], centre_fit.one_pass
+    monkeypatch.setattr(centre_fit, "one_pass", lambda *args: passes.append(1) or run(*args))
+    rng = random.Random(5)
+    vectors = [tuple(8 * rng.random() for _ in range(4)) for _ in range(40_000)]
+    start = [(0.5 * k, 0.4 * k, 1.0, 7.0) for k in range(4)]
+    fitted = fit_centres(spark.createDataFrame([(list(v),) for v in vectors], "vector array<double>"), [start])
+    assert_fitted(vectors, fitted, [start])
+    assert len(passes) < 80
