@@ -5,7 +5,7 @@ class in a probability vector is always looked up from the fitted labels, never
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, HashingTF, IDF, IndexToString,
                                 Normalizer, StringIndexer, StringIndexerModel, Tokenizer, VectorIndexer)
 from pyspark.ml.functions import vector_to_array
@@ -13,8 +13,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.operators.forest_fit import SparseForest
+
 NUM_FEATURES = 1000
-#: Rows that one task holds while a forest is fitted; each takes a number for every feature then.
+#: Rows that one task reads while a forest is fitted.
 FIT_ROWS = 50_000
 POSITIVE_LABEL = "1"
 
@@ -55,7 +57,7 @@ def labels_by_frequency(df: DataFrame, label_col: str = "label_text") -> list[st
 def classifier_stages(labels: list[str], num_trees: int = 10, seed: int = 7):
     """Random forest on the indexed label, then predicted indices decoded to source labels."""
     return [
-        RandomForestClassifier(featuresCol="features", labelCol="indexed_label", numTrees=num_trees, seed=seed),
+        SparseForest(featuresCol="features", labelCol="indexed_label", numTrees=num_trees, seed=seed),
         IndexToString(inputCol="prediction", outputCol="predicted_text", labels=labels),
     ]
 
@@ -69,8 +71,7 @@ def forest_pipeline(labels: list[str], num_trees: int = 10, seed: int = 7) -> Pi
 def dealt_for_forest(rows: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """The training rows in partitions of about ``fit_rows``, the same ones in the same order each time.
 
-    A forest keeps every row as a dense array, many times larger than its text, so partitions
-    that suit the files that are read are too large for it. A fit depends on the order of rows.
+    A fit depends on the order of rows, as each tree draws a sample of them.
     """
     tasks = -(-rows.count() // fit_rows)
     if tasks < 2:
@@ -134,5 +135,5 @@ def tfidf_stages(tokens_col: str, max_df: float) -> list:
     return [counts, PlusOneIdf(inputCol="tf", outputCol="tfidf"), Normalizer(inputCol="tfidf", outputCol="features", p=2.0)]
 
 
-def weighted_forest(num_trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed)
+def weighted_forest(num_trees: int, max_depth: int, seed: int) -> SparseForest:
+    return SparseForest(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed)

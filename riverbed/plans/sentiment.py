@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from riverbed.functions.text import letter_tokens
 from riverbed.operators.sequences import POS, number_rows
-from riverbed.operators.sentiment import (FIT_ROWS, NUM_FEATURES, binary_label, class_probability, classifier_stages,
+from riverbed.operators.sentiment import (binary_label, class_probability, classifier_stages,
                                           dealt_for_forest, featurizer_stages, fitted_labels, forest_pipeline, labels_by_frequency,
                                           logistic_pipeline, positive_flag, tfidf_stages, weighted_forest)
 from riverbed.operators.text_forest import accuracies, load_text_forest, score_in_blocks
@@ -114,8 +114,7 @@ def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = FOLD_SEE
 
 def fitted_text_forest(features: PipelineModel, rows: DataFrame, trees: int, depth: int, path: str) -> None:
     """Fit a forest to ``rows`` under fitted ``features`` and save both as one pipeline at ``path``."""
-    # Every row is held as a number for each term.
-    dealt = dealt_for_forest(rows.select("label", "tokens"), max(1, FIT_ROWS * NUM_FEATURES // max(1, len(features.stages[0].vocabulary))))
+    dealt = dealt_for_forest(rows.select("label", "tokens"))
     forest = weighted_forest(trees, depth, FOREST_SEED).fit(features.transform(dealt).select("label", "features"))
     PipelineModel([*features.stages, forest]).write().overwrite().save(path)
 
