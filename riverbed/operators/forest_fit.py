@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
@@ -274,7 +274,8 @@ class SparseForest(Estimator):
         size = dataset.select(self.features_col).first()[0].size
         vector = dataset.select(F.col(self.label_col).cast("tinyint").alias("label"), F.unwrap_udt(self.features_col).alias("v"))
         every = F.sequence(F.lit(0), F.lit(size - 1))  # dense vectors have no indices
-        rows = vector.select("label", F.coalesce("v.indices", every).alias("indices"), "v.values")
+        # Read for the cut points and again for the blocks.
+        rows = vector.select("label", F.coalesce("v.indices", every).alias("indices"), "v.values").persist(StorageLevel.DISK_ONLY)
         categories = category_counts(dataset, self.features_col)
         cuts = cut_points(rows, size, list(categories))
         shipped = dataset.sparkSession.sparkContext.broadcast(cuts)
@@ -284,6 +285,7 @@ class SparseForest(Estimator):
             nodes = grow(blocks, self.trees, self.depth, self.seed, (cuts < 0).sum(1).astype(np.int8), np.isin(np.arange(size), list(categories)))
         finally:
             blocks.unpersist()
+            rows.unpersist()
             shipped.unpersist()
         return self.saved_model(dataset, list(node_rows(nodes, cuts, categories)), size)
 

@@ -1,5 +1,6 @@
 """Sentiment model jobs: training, saving, reloading, tuning and scoring on the corpus."""
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -54,9 +55,16 @@ def sentiment_train_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, folder: str, model_path: str | None = None) -> tuple[PipelineModel, str]:
+    """Fit the random-forest pipeline on the corpus and save it; returns (reloaded model, path).
+
+    Each stage reads the texts again to be fitted, so they are read and dealt once and kept on disk.
+    """
     path = model_path or fresh_dir(spark, "model-forest")
-    train = dealt_for_forest(training_frame(spark, folder))
-    model = forest_pipeline(labels_by_frequency(train), seed=FOREST_SEED).fit(train)
+    train = dealt_for_forest(training_frame(spark, folder)).select("tweet", "label_text").persist(StorageLevel.DISK_ONLY)
+    try:
+        model = forest_pipeline(labels_by_frequency(train), seed=FOREST_SEED).fit(train)
+    finally:
+        train.unpersist()
     return save_and_reload(model, path), path
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 from pyspark.ml.feature import VectorIndexer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from riverbed.operators.forest_fit import SparseForest
@@ -34,3 +34,15 @@ def test_cost_follows_the_features_that_rows_have(spark):
     rows = spark.range(20_000).rdd.map(lambda r: (r.id % 2, Vectors.sparse(size, {r.id % 2: 1.0, 2 + r.id * 13 % (size - 2): 2.0}))).toDF(["label", "features"])
     model = SparseForest("features", "label", 2, 2).fit(rows)
     assert model.numFeatures == size and len(model.trees) == 2
+
+
+def test_features_are_computed_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def feature(i):
+        made.add(1)
+        return Vectors.dense([float(i % 2)])
+
+    rows = spark.range(4000).select((F.col("id") % 2).alias("label"), F.udf(feature, VectorUDT())("id").alias("features"))
+    SparseForest("features", "label", 1, 1).fit(rows)
+    assert 4000 <= made.value < 8000  # some rows are also read to learn the size

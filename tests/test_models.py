@@ -28,6 +28,18 @@ def test_forest_law_and_accuracy(spark, medium):
     assert accuracy(out, "predicted_label") >= 0.55
 
 
+def test_forest_reads_every_text_once(spark, small, monkeypatch):
+    reads, texts = spark.sparkContext.accumulator(0), sentiment.training_frame(spark, small)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    monkeypatch.setattr(sentiment, "training_frame", lambda *_: texts.withColumn("tweet", F.udf(counted)("tweet")))
+    sentiment.train_forest(spark, small)
+    assert reads.value == texts.count()
+
+
 def test_split_pipeline_agrees_with_single(spark, small):
     out = sentiment.sentiment_split_model(spark, small)
     assert out.filter(~F.col("agrees")).count() == 0
