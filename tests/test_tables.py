@@ -100,3 +100,18 @@ def test_spread_by_partition_sizes_writers_per_value(spark):
     assert tasks["cold"] == 1 and tasks[None] == 1
     assert 2 <= tasks["hot"] <= 4
     assert multiset(spread.select("p", "i")) == multiset(df)
+
+
+def test_large_tables_are_shuffled_once_to_be_partitioned(spark):
+    from riverbed.operators.tables import spread_by_partition
+    # Made-up rows, some of them repeated; the null value has several writers too.
+    df = spark.createDataFrame([(p, i % 7) for p, n in (("a", 40), (None, 30), ("b", 3)) for i in range(n)], "p string, i int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables above it
+    try:
+        spread = spread_by_partition(df, ["p"], rows_per_writer=10)
+        plan = spread._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 2  # the counts and the rows
+        assert multiset(spread) == multiset(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
