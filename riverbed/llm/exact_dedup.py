@@ -18,7 +18,8 @@ from riverbed.llm.storage import join_groups, read_table, stored
 WHITESPACE = r"[\x20\x09-\x0D]+"
 #: A cut stands where a word of eight characters is followed by one of two, about once in a
 #: hundred words of prose in any script, or after a sentence in scripts without spaces.
-CUT = r"(?<=\x20[^\x20]{8}\x20)(?=[^\x20]{2}\x20)|(?<=[\u3002\uFF01\uFF1F\u0964])"
+#: No cut follows a visible ASCII character; told first, that spares most places the longer tests.
+CUT = r"(?<![!-~])(?:(?<=\x20[^\x20]{8}\x20)(?=[^\x20]{2}\x20)|(?<=[\u3002\uFF01\uFF1F\u0964]))"
 
 EXACT_GROUPS_SQL = r"""
 WITH t AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS body FROM documents),

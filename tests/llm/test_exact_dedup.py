@@ -38,6 +38,14 @@ def test_long_texts_are_cut_by_content():
     assert len(re.split(exact_dedup.CUT, "漢字漢字。漢字！漢字")) == 3
 
 
+def test_cuts_stand_after_long_words_and_sentences(spark):
+    # Made-up texts, with the chunks they must give.
+    cases = [["a lettered ", "by b"], ["a letters! ", "by lettered ", "to b"], ["lettered by b"], ["a lettered by"], ["漢字。", "漢字！", ""],
+             ["ж буквами1 ", "по b"], ["a let。", "ered ", "by b"], ["न।", "a"], [""], [" "]]
+    got = spark.createDataFrame([("".join(c), c) for c in cases], "body string, chunks array<string>")
+    assert got.where(F.split("body", exact_dedup.CUT) != F.col("chunks")).collect() == []
+
+
 def test_identifiers_are_verified(spark):
     """An identifier that different chunks share is given up."""
     docs = spark.createDataFrame([(1, "ab"), (2, "cd"), (3, "ab")], "doc_id long, text string")
